@@ -8,4 +8,9 @@ from __future__ import annotations
 
 
 def oracle_statements() -> dict[str, str]:
-    return {}
+    from velocast.plans import runs_sql, snapshots_sql, trip_files_sql, trips_sql, weather_sql
+
+    statements: dict[str, str] = {}
+    for module in (trip_files_sql, trips_sql, weather_sql, snapshots_sql, runs_sql):
+        statements.update(module.STATEMENTS)
+    return statements

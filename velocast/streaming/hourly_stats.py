@@ -11,9 +11,11 @@ may arrive in any start-time order: nothing is dropped by a watermark.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -24,6 +26,9 @@ from velocast.operators.rollups import rollup_from_member_counts
 from velocast.schemas import TRIP_COLUMNS
 from velocast.streaming.files import run_available
 
+# Ship the state function by value so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELTA_SCHEMA = "ride_id BIGINT, start_station_id INT, hour_ts TIMESTAMP, member_type STRING, n BIGINT, micros BIGINT"
 STATE_SCHEMA = (
     "version STRING, emitted BOOLEAN, conflict BOOLEAN, start_station_id INT, "
@@ -78,7 +83,8 @@ def track_ride(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
                     out.append((ride_id, station, hour_ts, member, -1, -micros))
                     emitted = False
     state.update((version, emitted, conflict, station, hour_ts, member, micros))
-    yield pd.DataFrame(out, columns=["ride_id", "start_station_id", "hour_ts", "member_type", "n", "micros"])
+    if out:
+        yield pd.DataFrame(out, columns=["ride_id", "start_station_id", "hour_ts", "member_type", "n", "micros"])
 
 
 def ride_deltas(trips: DataFrame) -> DataFrame:
