@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from velocast.functions.csv_text import is_decimal_text, station_text
 from velocast.functions.times import MICROS_PER_MINUTE, parse_trip_time, wall_clock_micros_between
 from velocast.operators.joins import join_checked
+from velocast.session import ensure_checkpoint_dir
 from velocast.sources.trip_files import FILE_KEY, data_lines, landed_files, read_headers, resolve_headers
 
 # Ride length bounds of the feature job, in minutes, both inclusive.
@@ -30,6 +31,11 @@ def _field(role: str) -> Column:
     return F.try_element_at(F.col("fields"), F.col(f"{role}_pos"))
 
 
+def materialized_headers(headers: DataFrame) -> DataFrame:
+    """Checkpoint a header table (one row per file) that several steps read."""
+    return _materialized(headers)
+
+
 def resolved_files(headers: DataFrame) -> DataFrame:
     """Files whose start and end time columns resolve."""
     return resolve_headers(headers).filter(F.col("error").isNull())
@@ -70,11 +76,19 @@ def duration_flags(data: DataFrame) -> DataFrame:
 
 def with_duration_choice(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The file table plus ``duration_numeric`` (false when the file has no duration column)."""
+    files = _materialized(files)
     flags = duration_flags(data_lines(lines, files))
     flags = flags.select(*[F.col(c).alias(f"d_{c}") for c in FILE_KEY], "duration_numeric")
     cond = (F.col("source_path") == F.col("d_source_path")) & F.col("member_name").eqNullSafe(F.col("d_member_name"))
     joined = join_checked(files, flags, cond, "left").drop("d_source_path", "d_member_name")
-    return joined.withColumn("duration_numeric", F.coalesce(F.col("duration_numeric"), F.lit(False)))
+    return _materialized(joined.withColumn("duration_numeric", F.coalesce(F.col("duration_numeric"), F.lit(False))))
+
+
+def _materialized(files: DataFrame) -> DataFrame:
+    """Checkpoint a per-file table (one row per file), so that its size check and its
+    broadcast do not each repeat the passes over the line table that produced it."""
+    ensure_checkpoint_dir(files.sparkSession)
+    return files.checkpoint(eager=True)
 
 
 def ride_minutes(data: DataFrame) -> DataFrame:
@@ -87,13 +101,19 @@ def ride_minutes(data: DataFrame) -> DataFrame:
     )
 
 
-def trip_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def prepared_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Resolved files of ``headers`` with their duration choice, materialized once."""
+    return with_duration_choice(resolved_files(headers), lines)
+
+
+def trip_lines(lines: DataFrame, headers: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Every kept data line of the resolved files in ``headers`` with all per-line trip fields.
 
     Columns: file key, line_no, started_at, ended_at, start_station_id,
-    end_station_id, ride_minutes, duration_source, vintage.
+    end_station_id, ride_minutes, duration_source, vintage. ``files`` may pass
+    an already prepared file table.
     """
-    files = with_duration_choice(resolved_files(headers), lines)
+    files = files if files is not None else prepared_files(lines, headers)
     data = data_lines(lines, files)
     data = ride_minutes(end_station_key(start_station_key(parsed_times(data))))
     return data.select(

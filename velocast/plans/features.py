@@ -32,7 +32,7 @@ class FeatureBuild:
 
 def build_features(lines: DataFrame, members: DataFrame) -> FeatureBuild:
     """Hourly station features from all landed files (plain files and chosen archive members)."""
-    headers = landed_files(lines, members)
+    headers = normalize.materialized_headers(landed_files(lines, members))
     trips = normalize.clean_trips(lines, headers)
     return FeatureBuild(demand.hourly_features(trips), normalize.missing_time_columns(headers))
 
@@ -43,11 +43,10 @@ def run_feature_job(spark: SparkSession, lines: DataFrame, members: DataFrame, o
     Files missing time columns are logged and written to ``<out_path>_skipped_files``.
     """
     build = build_features(lines, members)
-    skipped = build.skipped_files.cache()
-    for row in skipped.limit(100).collect():
-        log.warning("skipped %s %s: %s", row["source_path"], row["member_name"], row["error"])
+    skipped = build.skipped_files
     skipped.write.mode("overwrite").parquet(f"{out_path}_skipped_files")
-    skipped.unpersist()
+    for row in spark.read.parquet(f"{out_path}_skipped_files").limit(100).collect():
+        log.warning("skipped %s %s: %s", row["source_path"], row["member_name"], row["error"])
     feature_store.write_features(build.features, out_path)
     return feature_store.scan_features(spark, out_path)
 

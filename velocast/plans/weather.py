@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velocast.operators import demand, weather
 from velocast.plans.features import landed_features
 from velocast.sources.landing import read_landed
+from velocast.session import ensure_checkpoint_dir
 from velocast.sources.weather_source import read_weather_range
 
 
@@ -35,7 +36,10 @@ def weather_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = landed_features(spark, data_dir)
+    """Features with the hour's weather; the features are checkpointed once and read twice
+    (for their date bounds, then for the join)."""
+    ensure_checkpoint_dir(spark)
+    features = landed_features(spark, data_dir).checkpoint(eager=True)
     lo, hi = _bounds(features)
     keyed = weather.weather_in_range(read_landed(spark, data_dir, "weather_data"), lo, hi)
     joined = weather.join_weather(features, keyed)

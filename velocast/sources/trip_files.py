@@ -41,9 +41,14 @@ def file_match(left: DataFrame, right: DataFrame) -> Column:
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its header fields (line 1, cleaned and unquoted)."""
+    """One row per file: its header fields (line 1, cleaned and unquoted).
+
+    The header is split once per file and kept behind a small aggregation, so
+    checks on the resolved columns do not copy the split into the line scan.
+    """
     header = split_fields(strip_bom(strip_line_end(F.col("line"))))
-    return lines.filter(F.col("line_no") == 1).select(*FILE_KEY, header.alias("header"))
+    first_lines = lines.filter(F.col("line_no") == 1).select(*FILE_KEY, header.alias("header"))
+    return first_lines.groupBy(*FILE_KEY).agg(F.first("header").alias("header"))
 
 
 def _last_position(lower_header: Column, alias: str) -> Column:
@@ -102,18 +107,14 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         lines.filter(F.col("line_no") > 1)
         .select(*FILE_KEY, "line_no", strip_line_end(F.col("line")).alias("line"))
         .filter(F.col("line") != "")
+        .select(*FILE_KEY, "line_no", split_fields(F.col("line")).alias("fields"))
     )
     file_cols = files.select(*[F.col(c).alias(f"f_{c}") if c in FILE_KEY else F.col(c) for c in files.columns])
     cond = (F.col("source_path") == F.col("f_source_path")) & F.col("member_name").eqNullSafe(
         F.col("f_member_name")
     )
     joined = join_checked(cleaned, file_cols, cond, "inner")
-    return (
-        joined.drop("f_source_path", "f_member_name")
-        .withColumn("fields", split_fields(F.col("line")))
-        .filter(F.size("fields") == F.size("header"))
-        .drop("line")
-    )
+    return joined.drop("f_source_path", "f_member_name").filter(F.size("fields") == F.size("header"))
 
 
 def _map_entries(header: Column) -> Column:
