@@ -28,3 +28,16 @@ def join_checked(
     """
     side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
     return big.join(side, on, how)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan gives fewer partitions than cores.
+
+    A small input stored as one Parquet row group is read by a single task; the
+    per-line parsing that follows is CPU-bound, so it is spread first. Inputs
+    that already scan into many partitions are returned unchanged (no shuffle).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocast.functions.csv_text import split_fields, strip_bom, strip_line_end
-from velocast.operators.joins import join_checked
+from velocast.operators.joins import join_checked, spread_for_cpu
 from velocast.sources.archives import select_zip_member
 
 FILE_KEY = ["source_path", "member_name"]
@@ -104,7 +104,7 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     values) and every column of ``files``.
     """
     cleaned = (
-        lines.filter(F.col("line_no") > 1)
+        spread_for_cpu(lines.filter(F.col("line_no") > 1))
         .select(*FILE_KEY, "line_no", strip_line_end(F.col("line")).alias("line"))
         .filter(F.col("line") != "")
         .select(*FILE_KEY, "line_no", split_fields(F.col("line")).alias("fields"))
