@@ -2,10 +2,10 @@
 
 import os
 
-
 from velocast.operators import weather
 from velocast.plans.features import landed_features
 from velocast.plans import trips
+from velocast.sources import trip_files
 from velocast.sources.landing import read_landed
 
 
@@ -14,10 +14,14 @@ def plan_text(df) -> str:
 
 
 def test_feature_job_runs_in_the_jvm(spark, data_root):
-    plan = plan_text(landed_features(spark, os.path.join(data_root, "sf0.001")))
+    d = os.path.join(data_root, "sf0.001")
+    plan = plan_text(landed_features(spark, d))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastHashJoin" in plan
-    assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,1)" in plan
+    assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,1)" in plan
+    assert plan.count("regexp_extract_all") == 1
+    header_plan = plan_text(trip_files.read_headers(read_landed(spark, d, "trip_csv_lines")))
+    assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,1)" in header_plan
 
 
 def test_trip_lookup_pushes_filters_to_the_scan(spark, data_root):
