@@ -1,24 +1,20 @@
 """Keeping the hourly station rollup current from a stream of raw trip rows.
 
-Per ride id, a keyed state (``applyInPandasWithState``) remembers the first
-version seen. The first valid version emits +1 for its (station, UTC hour,
-member type); a later, different version marks the ride as conflicting and
-retracts what was emitted. Exact repeats change nothing. The signed deltas go
-to an exactly-once Parquet sink; the rollup is their sum per (station, hour,
-member type), reduced to trips, mean minutes and distinct member types. Rows
-may arrive in any start-time order: nothing is dropped by a watermark.
+Each raw row becomes a ride version: a text form of the whole row, its own
+validity and its rollup key (station, UTC hour, member type). Streaming
+deduplication on (ride id, version) keeps one copy of every distinct version
+in the state store and appends it, once, to an exactly-once Parquet log; exact
+repeats are dropped however far apart they arrive. The rollup is read from the
+log: a ride counts when it has exactly one distinct version and that version is
+valid, so a conflicting version arriving in any later micro-batch removes the
+ride. Rows may arrive in any start-time order; no watermark drops them. All of
+it runs in the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from velocast.functions.times import instant_micros_between, utc_hour
 from velocast.operators.quality import MAX_TRIP_MICROS, MIN_TRIP_MICROS
@@ -26,12 +22,8 @@ from velocast.operators.rollups import rollup_from_member_counts
 from velocast.schemas import TRIP_COLUMNS
 from velocast.streaming.files import run_available
 
-# Ship the state function by value so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = "ride_id BIGINT, start_station_id INT, hour_ts TIMESTAMP, member_type STRING, n BIGINT, micros BIGINT"
-STATE_SCHEMA = (
-    "version STRING, emitted BOOLEAN, conflict BOOLEAN, start_station_id INT, "
+VERSION_SCHEMA = (
+    "ride_id BIGINT, version STRING, row_valid BOOLEAN, start_station_id INT, "
     "hour_ts TIMESTAMP, member_type STRING, micros BIGINT"
 )
 
@@ -54,67 +46,39 @@ def ride_versions(trips: DataFrame) -> DataFrame:
     )
 
 
-def track_ride(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit +1 for a ride's first valid version and -1 when a conflicting version retracts it."""
-    (ride_id,) = key
-    if state.exists:
-        version, emitted, conflict, station, hour_ts, member, micros = state.get
-    else:
-        version, emitted, conflict, station, hour_ts, member, micros = None, False, False, None, None, None, None
-    out = []
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            if conflict:
-                break
-            if version is None:
-                version = row.version
-                if row.row_valid:
-                    emitted = True
-                    station, hour_ts, member, micros = (
-                        int(row.start_station_id),
-                        row.hour_ts,
-                        row.member_type,
-                        int(row.micros),
-                    )
-                    out.append((ride_id, station, hour_ts, member, 1, micros))
-            elif row.version != version:
-                conflict = True
-                if emitted:
-                    out.append((ride_id, station, hour_ts, member, -1, -micros))
-                    emitted = False
-    state.update((version, emitted, conflict, station, hour_ts, member, micros))
-    if out:
-        yield pd.DataFrame(out, columns=["ride_id", "start_station_id", "hour_ts", "member_type", "n", "micros"])
-
-
-def ride_deltas(trips: DataFrame) -> DataFrame:
-    """Signed rollup deltas from a (streaming) raw trip DataFrame."""
-    return (
-        ride_versions(trips)
-        .groupBy("ride_id")
-        .applyInPandasWithState(track_ride, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
+def distinct_versions(trips_stream: DataFrame) -> DataFrame:
+    """Each distinct (ride id, version), emitted the first time it arrives."""
+    return ride_versions(trips_stream).dropDuplicates(["ride_id", "version"])
 
 
-def start_hourly_stats(trips_stream: DataFrame, deltas_path: str, checkpoint_path: str, available_now: bool = True):
+def start_hourly_stats(trips_stream: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True):
     writer = (
-        ride_deltas(trips_stream)
+        distinct_versions(trips_stream)
         .writeStream.format("parquet")
-        .option("path", deltas_path)
+        .option("path", log_path)
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def rollup_from_deltas(spark: SparkSession, deltas_path: str) -> DataFrame:
-    """The current hourly rollup: summed deltas per (station, hour, member type), reduced."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_path)
-    counts = deltas.groupBy("start_station_id", "hour_ts", "member_type").agg(
-        F.sum("n").alias("n"), F.sum("micros").alias("micros")
+def rollup_from_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The current hourly rollup from the version log.
+
+    Rides are combined map-side per task before the shuffle by ride id, so a
+    ride id with very many versions stays one partial row per task.
+    """
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(log_path)
+    rides = versions.groupBy("ride_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.first(F.struct("row_valid", "start_station_id", "hour_ts", "member_type", "micros")).alias("v"),
+    )
+    counted = rides.filter((F.col("n_versions") == 1) & F.col("v.row_valid")).select("v.*")
+    counts = counted.groupBy("start_station_id", "hour_ts", "member_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("micros").alias("micros")
     )
     return rollup_from_member_counts(counts)
 
 
-def update_available(trips_stream: DataFrame, deltas_path: str, checkpoint_path: str) -> None:
-    run_available(start_hourly_stats(trips_stream, deltas_path, checkpoint_path))
+def update_available(trips_stream: DataFrame, log_path: str, checkpoint_path: str) -> None:
+    run_available(start_hourly_stats(trips_stream, log_path, checkpoint_path))
