@@ -184,3 +184,20 @@ def test_training_month_choice(spark, months, expected):
 def test_training_month_prefers_csv_zip(spark):
     rows = [("land/s-202412-tripdata.zip", "x.csv"), ("land/s-202412-tripdata.csv.zip", "x.csv")]
     assert select_training_month(members(spark, rows), "2025-01-15").first()["archive_path"] == "land/s-202412-tripdata.csv.zip"
+
+
+def test_one_pass_hourly_equals_line_by_line(spark):
+    mixed = "tripduration,starttime,stoptime,start station id\n600,9/1/2014 00:00:00,9/1/2014 00:05:00,72\nabc,9/1/2014 00:10:00,9/1/2014 00:20:00,72"
+    files = {
+        ("a/current.csv", None): CURRENT,
+        ("a/legacy.csv", None): LEGACY,
+        ("a/title.csv", None): TITLE,
+        ("a/mixed.csv", None): mixed,
+    }
+    lines = csv_lines(spark, files)
+    headers = trip_files.read_headers(lines)
+    cols = ["start_station_id", "ds", "hour", "trips", "avg_duration_min"]
+    one_pass = rows_of(normalize.hourly_demand_one_pass(lines, headers), *cols)
+    by_line = rows_of(demand.hourly_demand(normalize.clean_trips(lines, headers)), *cols)
+    assert one_pass == by_line
+    assert ("72", "2014-09-01", 0, 4, 11.25) in one_pass

@@ -11,7 +11,7 @@ combining, so a huge file costs one partial result per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.csv_text import is_decimal_text, station_text
@@ -157,3 +157,55 @@ def normalize_trips(lines: DataFrame) -> DataFrame:
 def union_trip_vintages(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Clean trips of all landed files (plain files and each archive's chosen member)."""
     return clean_trips(lines, landed_files(lines, members))
+
+
+def hourly_demand_one_pass(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Trips and mean ride minutes per (station, ds, hour) of the files in ``headers``, in one parse.
+
+    The per-file choice between ``tripduration`` and the timestamps needs the
+    whole file, so both ride lengths are computed for every line and counted per
+    (file, station, date, hour) together with whether the file's durations are
+    numeric so far. The choice is then made per file on those partial counts
+    (bounded by stations x hours per file, not by lines) and the chosen counts
+    are summed per station-hour. Equal to ``hourly_demand(clean_trips(...))``.
+    """
+    files = _materialized(resolved_files(headers))
+    data = start_station_key(parsed_times(data_lines(lines, files)))
+    text = _field("duration")
+    has_duration = F.col("duration_pos").isNotNull()
+    from_duration = text.try_cast("double") / F.lit(60.0)
+    from_times = wall_clock_micros_between(F.col("started_at"), F.col("ended_at")) / F.lit(float(MICROS_PER_MINUTE))
+    complete = F.col("started_at").isNotNull() & F.col("start_station_id").isNotNull()
+    by_duration = complete & F.coalesce(from_duration.between(MIN_RIDE_MINUTES, MAX_RIDE_MINUTES), F.lit(False))
+    by_times = complete & F.coalesce(from_times.between(MIN_RIDE_MINUTES, MAX_RIDE_MINUTES), F.lit(False))
+    keyed = data.select(
+        *FILE_KEY,
+        "start_station_id",
+        F.to_date("started_at").cast("string").alias("ds"),
+        F.hour("started_at").cast("smallint").alias("hour"),
+        (has_duration & (text.isNull() | is_decimal_text(text))).alias("numeric_line"),
+        by_duration.alias("by_duration"),
+        F.when(by_duration, from_duration).alias("duration_minutes"),
+        by_times.alias("by_times"),
+        F.when(by_times, from_times).alias("times_minutes"),
+    )
+    partial = keyed.groupBy(*FILE_KEY, "start_station_id", "ds", "hour").agg(
+        F.bool_and("numeric_line").alias("numeric"),
+        F.count_if("by_duration").alias("n_duration"),
+        F.sum("duration_minutes").alias("s_duration"),
+        F.count_if("by_times").alias("n_times"),
+        F.sum("times_minutes").alias("s_times"),
+    )
+    numeric_file = F.bool_and("numeric").over(Window.partitionBy(*FILE_KEY))
+    chosen = partial.withColumn("numeric_file", numeric_file).select(
+        "start_station_id",
+        "ds",
+        "hour",
+        F.when(F.col("numeric_file"), F.col("n_duration")).otherwise(F.col("n_times")).alias("n"),
+        F.when(F.col("numeric_file"), F.col("s_duration")).otherwise(F.col("s_times")).alias("s"),
+    )
+    return (
+        chosen.filter(F.col("n") > 0)
+        .groupBy("start_station_id", "ds", "hour")
+        .agg(F.sum("n").cast("int").alias("trips"), (F.sum("s") / F.sum("n")).alias("avg_duration_min"))
+    )

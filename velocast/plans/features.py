@@ -1,9 +1,10 @@
 """The feature job: landed trip files -> hourly station demand feature table.
 
-Plan: scan the line table once per pass; the per-file header table and the
-per-file duration check are tiny and broadcast; clean trips are aggregated per
-station-hour with map-side partial aggregation (a hot station only adds partial
-rows per task); the lag window shuffles station-hours, not trips.
+Plan: the header lines are read once into a one-row-per-file table that is
+broadcast; every data line is parsed once, both candidate ride lengths are
+counted per file and station-hour with map-side partial aggregation (a hot
+station only adds partial rows per task), the per-file length choice is made on
+those counts, and the lag window shuffles station-hours, not trips.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ class FeatureBuild:
 def build_features(lines: DataFrame, members: DataFrame) -> FeatureBuild:
     """Hourly station features from all landed files (plain files and chosen archive members)."""
     headers = normalize.materialized_headers(landed_files(lines, members))
-    trips = normalize.clean_trips(lines, headers)
-    return FeatureBuild(demand.hourly_features(trips), normalize.missing_time_columns(headers))
+    hourly = normalize.hourly_demand_one_pass(lines, headers)
+    features = demand.cast_feature_schema(demand.row_lags(demand.calendar_features(hourly)))
+    return FeatureBuild(features, normalize.missing_time_columns(headers))
 
 
 def run_feature_job(spark: SparkSession, lines: DataFrame, members: DataFrame, out_path: str) -> DataFrame:

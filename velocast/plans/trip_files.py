@@ -93,8 +93,9 @@ def date_hour_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    trips = normalize.union_trip_vintages(_lines(spark, data_dir), _members(spark, data_dir))
-    return demand.hourly_demand(trips)
+    lines = _lines(spark, data_dir)
+    headers = normalize.materialized_headers(trip_files.landed_files(lines, _members(spark, data_dir)))
+    return normalize.hourly_demand_one_pass(lines, headers)
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
