@@ -39,7 +39,8 @@ def ingest_station_snapshots(spark: SparkSession, landed: DataFrame, table_path:
     """Append valid landed snapshots to the month-partitioned history (any month)."""
     ensure_checkpoint_dir(spark)
     checked = snapshot_checks(landed).checkpoint(eager=True)
-    with_month(accepted_snapshots(checked)).write.mode("append").partitionBy("month").parquet(table_path)
+    accepted = with_month(accepted_snapshots(checked)).hint("rebalance", "month")
+    accepted.write.mode("append").partitionBy("month").parquet(table_path)
     rejected_snapshots(checked).write.mode("append").parquet(table_path + REJECT_SUFFIX)
 
 
@@ -62,7 +63,7 @@ def partition_snapshots(
     """
     ensure_checkpoint_dir(spark)
     checked = month_range_check(stored, first_month, last_month).checkpoint(eager=True)
-    inside = checked.filter("in_range").select("ts", "json_doc", "month")
+    inside = checked.filter("in_range").select("ts", "json_doc", "month").hint("rebalance", "month")
     inside.write.mode("append").partitionBy("month").parquet(table_path)
     outside = checked.filter(~F.col("in_range")).select(
         "ts", "json_doc", "month", F.lit("month_out_of_range").alias("reason")

@@ -80,7 +80,8 @@ def load_trips(spark: SparkSession, batch: DataFrame, table_path: str) -> LoadRe
     )
     inserts = decided.filter(F.col("status") == "insert").select(*TRIP_COLUMNS)
     inserts = inserts.withColumn("start_date", utc_date(F.col("started_at")))
-    inserts.write.mode("append").partitionBy("start_date").parquet(table_path)
+    # Cluster rows by day for few files per partition; adaptive execution splits a skewed day.
+    inserts.hint("rebalance", "start_date").write.mode("append").partitionBy("start_date").parquet(table_path)
     quarantine = decided.filter(F.col("status").isin("rejected", "conflict")).select(
         *TRIP_COLUMNS,
         "copies",
@@ -154,7 +155,7 @@ def refresh_hourly_stats(
     if changed_dates:
         (
             fresh.filter(F.col("hour_date").isin(changed_dates))
-            .repartition("hour_date")
+            .hint("rebalance", "hour_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("hour_date")
