@@ -54,6 +54,7 @@ QUERIES = {
     "daily_lags": trips.daily_lags,
     "daily_complete_rows": trips.daily_complete_rows,
     "trips_by_key_and_time": trips.trips_by_key_and_time,
+    "station_flow_balance": trips.station_flow_balance,
     "stream_hourly_stats": streams.stream_hourly_stats,
     "scan_sql_table": weather.scan_sql_table,
     "weather_in_range": weather.weather_in_range,

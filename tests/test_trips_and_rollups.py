@@ -120,3 +120,17 @@ def test_approx_profile_within_five_percent(spark, data_root):
     assert got["n_rows"] == trips.count()
     assert abs(got["approx_rides"] - exact_rides) <= 0.05 * exact_rides
     assert abs(got["approx_stations"] - exact_stations) <= 0.05 * exact_stations
+
+
+def test_station_flow_balance(spark):
+    rows = [
+        (1, utc(2025, 7, 1, 10, 50), utc(2025, 7, 1, 11, 5), 1, 2, "member"),
+        (2, utc(2025, 7, 1, 10, 10), utc(2025, 7, 1, 10, 40), 2, 1, "member"),
+        (3, utc(2025, 7, 1, 10, 20), utc(2025, 7, 1, 10, 21), 1, 1, "casual"),
+    ]
+    got = rows_of(rollups.station_flow_balance(quality.valid_trips(raw_trips(spark, rows))), "station_id", "hour_ts", "trips_started", "trips_ended", "net_bikes")
+    assert got == [
+        (1, dt.datetime(2025, 7, 1, 10), 2, 2, 0),
+        (2, dt.datetime(2025, 7, 1, 10), 1, 0, -1),
+        (2, dt.datetime(2025, 7, 1, 11), 0, 1, 1),
+    ]

@@ -124,3 +124,33 @@ def approx_dataset_profile(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("ride_id", rsd).cast("double").alias("approx_rides"),
         F.approx_count_distinct("start_station_id", rsd).cast("double").alias("approx_stations"),
     )
+
+
+def station_flow_balance(valid: DataFrame) -> DataFrame:
+    """Per station and UTC hour: trips started, trips ended and the net change in bikes.
+
+    Start and end events are stacked and counted in one aggregation (partial
+    aggregation per task, so a hub station does not skew the shuffle).
+    """
+    events = valid.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("start_station_id").alias("station_id"),
+                    utc_hour(F.col("started_at")).alias("hour_ts"),
+                    F.lit(1).alias("started"),
+                    F.lit(0).alias("ended"),
+                ),
+                F.struct(
+                    F.col("end_station_id").alias("station_id"),
+                    utc_hour(F.col("ended_at")).alias("hour_ts"),
+                    F.lit(0).alias("started"),
+                    F.lit(1).alias("ended"),
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
+    counts = events.groupBy("station_id", "hour_ts").agg(
+        F.sum("started").cast("bigint").alias("trips_started"), F.sum("ended").cast("bigint").alias("trips_ended")
+    )
+    return counts.withColumn("net_bikes", F.col("trips_ended") - F.col("trips_started"))

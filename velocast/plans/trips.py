@@ -107,3 +107,8 @@ def trips_by_key_and_time(
 
 def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.approx_dataset_profile(_trips(spark, data_dir))
+
+
+def station_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net bikes gained or lost per station and hour (trip ends minus trip starts), from valid trips."""
+    return rollups.station_flow_balance(_valid(spark, data_dir))

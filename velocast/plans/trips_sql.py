@@ -66,6 +66,16 @@ STATEMENTS = {
     "daily_complete_rows": CHECKED
     + """SELECT * FROM daily_lagged
        WHERE lag_1d IS NOT NULL AND lag_2d IS NOT NULL AND lag_3d IS NOT NULL AND lag_7d IS NOT NULL""",
+    "station_flow_balance": CHECKED
+    + """, events AS (
+  SELECT start_station_id AS station_id, to_timestamp(floor(epoch_us(started_at) / 3600000000.0) * 3600) AS hour_ts,
+         1 AS started, 0 AS ended FROM valid
+  UNION ALL
+  SELECT end_station_id, to_timestamp(floor(epoch_us(ended_at) / 3600000000.0) * 3600), 0, 1 FROM valid
+)
+SELECT station_id, hour_ts, CAST(sum(started) AS BIGINT) AS trips_started, CAST(sum(ended) AS BIGINT) AS trips_ended,
+       CAST(sum(ended) - sum(started) AS BIGINT) AS net_bikes
+FROM events GROUP BY ALL""",
     "check_unique_ride": """
 SELECT ride_id, sum(copies) AS n_rows, count(*) AS n_distinct_rows FROM (
   SELECT ride_id, started_at, ended_at, start_station_id, end_station_id, member_type, count(*) AS copies
