@@ -68,6 +68,7 @@ QUERIES = {
     "snapshots_in_range": snapshots.snapshots_in_range,
     "flatten_station_status": snapshots.flatten_station_status,
     "snapshot_station_lookup": snapshots.snapshot_station_lookup,
+    "snapshot_availability_hourly": snapshots.snapshot_availability_hourly,
     "latest_station_status": snapshots.latest_station_status,
     "promotion_gate": runs.promotion_gate,
     "current_model": runs.current_model,

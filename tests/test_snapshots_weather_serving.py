@@ -164,3 +164,13 @@ def test_prediction_rounding_half_even(spark):
 
     df = spark.createDataFrame([(0.5,), (2.5,), (3.5,)], "p double")
     assert [r[0] for r in df.select(F.bround("p", 0).cast("int")).collect()] == [0, 2, 4]
+
+
+def test_snapshot_availability_counts_retries_once(spark):
+    doc = '{"data": {"stations": [{"station_id": "A1", "num_bikes_available": 4, "num_docks_available": 6, "last_reported": 1751328000}]}}'
+    later = doc.replace('"num_bikes_available": 4', '"num_bikes_available": 2').replace("1751328000", "1751329000")
+    stored = spark.createDataFrame(
+        [(utc(2025, 7, 1, 10, 0, 0), doc), (utc(2025, 7, 1, 10, 0, 5), doc), (utc(2025, 7, 1, 10, 30), later)], STATION_STATUS_RAW
+    )
+    got = snapshots.snapshot_availability_hourly(snapshots.flatten_station_status(stored)).first()
+    assert (got["n_entries"], got["avg_bikes_available"], got["min_bikes_available"], got["avg_docks_available"]) == (2, 3.0, 2, 6.0)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.json_text import is_valid_json
-from velocast.functions.times import instant_literal, utc_month_text
+from velocast.functions.times import instant_literal, utc_hour, utc_month_text
 from velocast.operators.joins import join_checked
 
 STATION_ENTRY = (
@@ -120,3 +120,20 @@ def latest_station_status(flat: DataFrame) -> DataFrame:
         .agg(F.max_by(entry, order).alias("e"))
         .select("station_id", "e.snapshot_ts", "e.num_bikes_available", "e.num_docks_available", "e.last_reported")
     )
+
+
+def snapshot_availability_hourly(flat: DataFrame) -> DataFrame:
+    """Per station and UTC hour of the snapshot: mean and least bikes, mean docks.
+
+    A retried poll repeats its entries with the same last_reported time, so
+    entries are counted once per (station, hour, last_reported, counts).
+    """
+    entries = flat.withColumn("hour_ts", utc_hour(F.col("snapshot_ts"))).dropDuplicates(
+        ["station_id", "hour_ts", "last_reported", "num_bikes_available", "num_ebikes_available", "num_docks_available"]
+    )
+    return entries.groupBy("station_id", "hour_ts").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.avg("num_bikes_available").alias("avg_bikes_available"),
+        F.min("num_bikes_available").alias("min_bikes_available"),
+        F.avg("num_docks_available").alias("avg_docks_available"),
+    )

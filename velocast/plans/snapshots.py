@@ -66,3 +66,8 @@ def snapshot_station_lookup(spark: SparkSession, data_dir: str, station: str = "
 
 def latest_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_station_status(ops.flatten_station_status(_stored(spark, data_dir)))
+
+
+def snapshot_availability_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean bikes and docks available per station, from the stored snapshots."""
+    return ops.snapshot_availability_hourly(ops.flatten_station_status(_stored(spark, data_dir)))
