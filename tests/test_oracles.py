@@ -59,6 +59,7 @@ QUERIES = {
     "scan_sql_table": weather.scan_sql_table,
     "weather_in_range": weather.weather_in_range,
     "join_weather": weather.join_weather,
+    "weather_feature_build": weather.weather_feature_build,
     "weather_hourly_average": weather.weather_hourly_average,
     "append_snapshots": snapshots.append_snapshots,
     "ingest_station_snapshots": snapshots.ingest_station_snapshots,

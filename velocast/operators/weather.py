@@ -64,3 +64,14 @@ def weather_hourly_average(weather: DataFrame) -> DataFrame:
         .groupBy(F.to_date("timestamp").alias("ds"), F.hour("timestamp").alias("hour"))
         .agg(*[F.avg(m).alias(m) for m in WEATHER_MEASURES], F.count(F.lit(1)).alias("n_readings"))
     )
+
+
+def join_hourly_weather(features: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Left join of station-hours with one averaged weather row per (date, hour); no fan-out."""
+    keyed = hourly.select(
+        F.col("ds").alias("w_ds"),
+        F.col("hour").alias("w_hour"),
+        *[F.col(m).cast("float").alias(m) for m in WEATHER_MEASURES],
+    )
+    cond = (F.to_date(F.col("ds")) == F.col("w_ds")) & (F.col("hour") == F.col("w_hour"))
+    return join_checked(features, keyed, cond, "left").drop("w_ds", "w_hour")

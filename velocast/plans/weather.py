@@ -50,3 +50,21 @@ def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_hourly_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_hourly_average(read_landed(spark, data_dir, "weather_data"))
+
+
+def weather_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with the hour's averaged weather as three more inputs, in final types.
+
+    Readings are limited to the features' date range before averaging, and each
+    station-hour gets at most one weather row.
+    """
+    ensure_checkpoint_dir(spark)
+    features = landed_features(spark, data_dir).checkpoint(eager=True)
+    lo, hi = _bounds(features)
+    readings = read_landed(spark, data_dir, "weather_data")
+    if lo is None:
+        readings = readings.limit(0)
+    else:
+        readings = weather.weather_between(readings, lo, hi)
+    joined = weather.join_hourly_weather(features, weather.weather_hourly_average(readings))
+    return demand.cast_feature_schema(joined)
