@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocast.functions.hashing import md5_bucket
-from velocast.schemas import FEATURE_KEY, REQUIRED_FEATURE_COLUMNS, WEATHER_MEASURES
+from velocast.schemas import REQUIRED_FEATURE_COLUMNS, WEATHER_MEASURES
 from velocast.sources.feature_store import require_columns
 
 # Model inputs in order; weather measures follow when the table has them.
