@@ -15,6 +15,7 @@ DOC = '{"data": {"stations": [{"station_id": "A1", "num_bikes_available": 3, "la
 
 
 def test_json_validity(spark):
+    # Made-up documents, several deliberately malformed.
     docs = ['{"a":1}', '{"a":1,"a":2}', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":NaN}', '{"a":1', "[1,2,]"]
     df = spark.createDataFrame([(d,) for d in docs], "d string")
     got = [r[0] for r in df.select(is_valid_json(df["d"])).collect()]
@@ -22,6 +23,7 @@ def test_json_validity(spark):
 
 
 def test_snapshot_checks_and_months(spark):
+    # Made-up polls; one body is deliberately truncated.
     rows = [
         (utc(2025, 6, 30, 23, 59, 59), DOC),
         (utc(2025, 7, 1), DOC),
@@ -113,6 +115,7 @@ def test_promotion_gate(spark):
 
 
 def test_run_metrics_parsing(spark):
+    # Made-up metrics documents; run 2 is deliberately truncated.
     docs = [
         (1, utc(2025, 6, 1), "m/1", '{"rmse": 2.5, "r2": NaN, "feature_importance": {"hour": 1.0}, "timestamp": "t1"}'),
         (2, utc(2025, 6, 2), "m/2", '{"rmse": "2.8", "mae": 1.0'),
