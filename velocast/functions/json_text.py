@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the JSON parser accept a repeated object key (the last value wins), as stores do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def is_valid_json(doc: Column) -> Column:
     """True when ``doc`` is one JSON text (RFC 8259); repeated object keys are allowed.
 
     ``try_parse_json`` stops after the first value, so the text is also parsed
     inside an array: trailing content then either breaks the parse or shows up
     as a second element. Repeated keys need
-    ``spark.sql.variant.allowDuplicateKeys=true`` (see ``velocast.session``).
+    ``spark.sql.variant.allowDuplicateKeys=true`` (see ``allow_repeated_keys``).
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
     return (

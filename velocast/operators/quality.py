@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocast.functions.json_text import is_valid_json
+from velocast.functions.json_text import allow_repeated_keys, is_valid_json
 from velocast.functions.times import instant_micros_between
 from velocast.schemas import TRIP_COLUMNS
 
@@ -106,6 +106,7 @@ def check_unique_ride(trips: DataFrame) -> DataFrame:
 
 def check_json_payload(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows whose payload is present but not valid JSON."""
+    allow_repeated_keys(snapshots.sparkSession)
     return snapshots.filter(F.col("json_doc").isNotNull() & ~is_valid_json(F.col("json_doc"))).select(
         "ts", F.char_length("json_doc").alias("doc_length"), F.lit("invalid_json").alias("reason")
     )

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velocast.functions.json_text import is_valid_json
+from velocast.functions.json_text import allow_repeated_keys, is_valid_json
 from velocast.functions.times import instant_literal, utc_hour, utc_month_text
 from velocast.operators.joins import join_checked
 
@@ -25,6 +25,7 @@ STATIONS_PATH = "$.data.stations"
 
 def snapshot_checks(snapshots: DataFrame) -> DataFrame:
     """Adds ``reason``: ``null_json_doc``, ``invalid_json`` or null for a storable row."""
+    allow_repeated_keys(snapshots.sparkSession)
     doc = F.col("json_doc")
     reason = F.when(doc.isNull(), F.lit("null_json_doc")).when(~is_valid_json(doc), F.lit("invalid_json"))
     return snapshots.withColumn("reason", reason)
@@ -76,6 +77,7 @@ def snapshots_in_range(stored: DataFrame, lo: dt.datetime, hi: dt.datetime, n: i
 
 def flatten_station_status(stored: DataFrame) -> DataFrame:
     """One row per element of data.stations in every stored snapshot."""
+    allow_repeated_keys(stored.sparkSession)
     stations = F.try_variant_get(F.try_parse_json(F.col("json_doc")), STATIONS_PATH, STATION_ENTRY)
     exploded = stored.select(F.col("ts").alias("snapshot_ts"), F.explode(stations).alias("s"))
     return exploded.select(
