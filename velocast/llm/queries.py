@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocast.llm import sequence_packing
+from velocast.llm import balanced_shards, sequence_packing, token_counts
 from velocast.sources.landing import table_path
 
 
@@ -23,3 +23,14 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces with their sequence of at most 1024 tokens and their offset in it."""
     documents = read_table(spark, data_dir, "documents")
     return sequence_packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), length=1024, end_id=2)
+
+
+def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over 4096 tokens."""
+    documents = read_table(spark, data_dir, "documents")
+    return token_counts.count_tokens(documents, tokenizer_file("piece_bpe_32k.model"), limit=4096)
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of equal row counts that keep copies together."""
+    return balanced_shards.shard_documents(read_table(spark, data_dir, "documents"), shards=16)
