@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocast.llm import balanced_shards, sequence_packing, token_counts
+from velocast.llm import balanced_shards, credential_links, sequence_packing, token_counts
 from velocast.sources.landing import table_path
 
 
@@ -34,3 +34,8 @@ def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards of equal row counts that keep copies together."""
     return balanced_shards.shard_documents(read_table(spark, data_dir, "documents"), shards=16)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, with weak candidates where the other parts of a credential stand close by."""
+    return credential_links.scan_secrets(read_table(spark, data_dir, "documents"))
