@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocast.llm import balanced_shards, credential_links, sequence_packing, token_counts
+from velocast.llm import balanced_shards, credential_links, line_chunks, sequence_packing, token_counts
 from velocast.sources.landing import table_path
 
 
@@ -39,3 +39,9 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document, with weak candidates where the other parts of a credential stand close by."""
     return credential_links.scan_secrets(read_table(spark, data_dir, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its text cut free of passages that stand earlier in the corpus."""
+    documents = read_table(spark, data_dir, "documents")
+    return line_chunks.remove_repeated_passages(documents).select("doc_id", "text")
