@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocast.llm import balanced_shards, credential_links, line_chunks, sequence_packing, token_counts
+from velocast.llm import balanced_shards, credential_links, line_chunks, near_duplicates, sequence_packing, token_counts
 from velocast.sources.landing import table_path
 
 
@@ -45,3 +45,8 @@ def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its text cut free of passages that stand earlier in the corpus."""
     documents = read_table(spark, data_dir, "documents")
     return line_chunks.remove_repeated_passages(documents).select("doc_id", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the least id of its group of near duplicates (five-word shingles, similarity 0.8)."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), shingle=5, similarity=0.8)

@@ -61,16 +61,20 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array, punctuation: bool = True) -> Words:
-    """Hash the lower-cased (A-Z) words of each text.
+# Bytes that end a unit of each kind.
+BREAKS = {"word": _BLANKS, "letters": _WORD_BREAKS, "marks": _BLANKS | ~_WORD_BREAKS}
 
-    Words are runs without ASCII blanks; without ``punctuation`` they are runs of
-    letters, digits and non-ASCII characters, so that marks don't count.
+
+def split_words(column: pa.Array, kind: str = "word") -> Words:
+    """Hash the units of one kind in each text, with A-Z in lower case.
+
+    A "word" is a run without ASCII blanks, "letters" a run of letters, digits and
+    non-ASCII characters, and "marks" a run of punctuation.
     """
     raw, offsets = text_buffer(column)
     if not len(raw):
         return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = ~(_BLANKS if punctuation else _WORD_BREAKS)[raw]
+    inside = ~BREAKS[kind][raw]
     first = np.empty(len(raw), bool)
     first[0] = True
     first[1:] = ~inside[:-1]
