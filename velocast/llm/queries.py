@@ -6,7 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocast.llm import balanced_shards, credential_links, line_chunks, near_duplicates, sequence_packing, token_counts
+from velocast.llm import (
+    balanced_shards,
+    credential_links,
+    line_chunks,
+    near_duplicates,
+    quality_resampling,
+    sequence_packing,
+    tile_overlap,
+    token_counts,
+)
 from velocast.sources.landing import table_path
 
 
@@ -50,3 +59,15 @@ def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the least id of its group of near duplicates (five-word shingles, similarity 0.8)."""
     return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), shingle=5, similarity=0.8)
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn as resembling good labelled ones, with their importance weights."""
+    documents, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    return quality_resampling.resample(documents, labels).select("doc_id", "log_weight")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item, in any order of its passages."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return tile_overlap.overlaps(documents, benchmark, coverage=0.5)

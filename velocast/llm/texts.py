@@ -65,7 +65,7 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 BREAKS = {"word": _BLANKS, "letters": _WORD_BREAKS, "marks": _BLANKS | ~_WORD_BREAKS}
 
 
-def split_words(column: pa.Array, kind: str = "word") -> Words:
+def split_words(column: pa.Array, kind: str = "word", stem: int | None = None) -> Words:
     """Hash the units of one kind in each text, with A-Z in lower case.
 
     A "word" is a run without ASCII blanks, "letters" a run of letters, digits and
@@ -86,6 +86,8 @@ def split_words(column: pa.Array, kind: str = "word") -> Words:
     last[:-1] = ~inside[1:]
     last[text_starts[text_starts > 0] - 1] = True
     ends = np.flatnonzero(inside & last) + 1
+    if stem:
+        ends = np.minimum(ends, starts + stem)
     return Words(_hash_spans(raw, starts, ends), np.searchsorted(starts, offsets))
 
 
