@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velocast.llm import (
     balanced_shards,
     credential_links,
     line_chunks,
     near_duplicates,
+    ngram_model,
     quality_resampling,
     sequence_packing,
     tile_overlap,
@@ -71,3 +73,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item, in any order of its passages."""
     documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     return tile_overlap.overlaps(documents, benchmark, coverage=0.5)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document under a model learnt from four fifths of them."""
+    id_hash = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return ngram_model.score_documents(read_table(spark, data_dir, "documents"), held_out=id_hash % 5 == 1)
