@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.texts import mix, shingle_hashes, slices_by_bytes, split_words, texts_of
@@ -250,12 +250,13 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row per document: ``doc_id`` and ``class_id``, the least id of its group of near duplicates.
+    """One row per document: ``doc_id``, ``class_id``, ``text_md5`` and ``first``.
 
-    Groups are connected: every member is similar to some other one. Documents with
-    equal texts share a group, also those without words (null counts as empty). A
-    document without near duplicates has its own id; null ids never name a group
-    unless it has no other.
+    ``class_id`` is the least id of the document's group of near duplicates, and
+    ``first`` marks the document that has it. Groups are connected: every member is
+    similar to some other one. Documents with equal texts share a group, also those
+    without words (null counts as empty). A group without any id has a null
+    ``class_id``. Repeated rows are marked alike.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -269,7 +270,21 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float =
     links = compare_with_pivots(pairs, spark.read.parquet(f"{folder}/texts"), shingle, similarity)
     roots = connected(links.select(F.col("pivot").alias("a"), F.col("node").alias("b")))
 
-    grouped = signed.select("doc_id", "node")
-    grouped = grouped.join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("node"))
-    least = grouped.groupBy("node").agg(F.min("doc_id").alias("class_id"))
-    return grouped.join(least, "node").select("doc_id", "class_id")
+    grouped = signed.select("doc_id", "node").join(roots, "node", "left").select(
+        "doc_id", F.col("node").alias("text_md5"), F.coalesce("root", "node").alias("root")
+    )
+    # Ids come before nulls, and among equal ids the least digest.
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_md5")
+    least = grouped.groupBy("root").agg(F.min(order).alias("least"), F.min("doc_id").alias("class_id"))
+    return grouped.join(least, "root").select("doc_id", "class_id", "text_md5", order.eqNullSafe(F.col("least")).alias("first"))
+
+
+def keep_first(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: one row of each group stays."""
+    groups = group_near_duplicates(docs, shingle, similarity)
+    kept = groups.filter("first").select(F.col("doc_id").alias("_id"), F.col("text_md5").alias("_md5")).distinct()
+    keyed = docs.withColumn("_text_md5", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    found = keyed.join(kept, (F.col("_text_md5") == F.col("_md5")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    # Only repeated rows with the same id and text are left to choose from.
+    copies = Window.partitionBy("doc_id", "_text_md5").orderBy("_text_md5")
+    return found.withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").select(docs.columns)

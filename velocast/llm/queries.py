@@ -17,6 +17,7 @@ from velocast.llm import (
     sequence_packing,
     tile_overlap,
     token_counts,
+    vector_search,
 )
 from velocast.sources.landing import table_path
 
@@ -60,7 +61,8 @@ def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the least id of its group of near duplicates (five-word shingles, similarity 0.8)."""
-    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), shingle=5, similarity=0.8)
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates.group_near_duplicates(documents, shingle=5, similarity=0.8).select("doc_id", "class_id")
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +81,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probabilities of every document under a model learnt from four fifths of them."""
     id_hash = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
     return ngram_model.score_documents(read_table(spark, data_dir, "documents"), held_out=id_hash % 5 == 1)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return vector_search.nearest(read_table(spark, data_dir, "embeddings"), neighbours=5, every=50)
