@@ -150,21 +150,21 @@ def likely_links(codes: np.ndarray, least: float) -> list[tuple[int, int]]:
     return sorted(links)
 
 
-def candidate_pairs(signed: DataFrame, similarity: float) -> DataFrame:
+def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
     """Likely links (``pivot``, ``node``) between documents that share a band.
 
     A large bucket is divided by a register on which similar documents tend to agree,
     and again at random where that leaves too many; its first member joins every part.
     """
-    members = signed.dropDuplicates(["node"]).select("node", "code", F.explode("bands").alias("bucket"))
-    buckets = (
-        members.groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"))
-        .filter("n > 1")
-    )
+    # Most bands are nobody else's: they are sorted out by short keys, before codes come along.
+    key = F.xxhash64("node").alias("key")
+    banded = nodes.select(key, F.explode("bands").alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("first")).filter("n > 1")
+    shared = banded.join(buckets, "bucket")
+    members = shared.join(nodes.select(key, "node", "code"), "key")
     register = F.expr(f"substring(code, cast(pmod(bucket, {REGISTERS}) as int) + 1, 1)")
     parts = F.ceil(F.col("n") / MEMBERS_PER_TASK)
-    placed = members.join(buckets, "bucket").withColumn("part", F.pmod(F.hash(register), parts))
+    placed = members.withColumn("part", F.pmod(F.hash(register), parts))
     crowded = placed.filter(F.col("n") > MEMBERS_PER_TASK).groupBy("bucket", "part").agg(
         F.ceil(F.count(F.lit(1)) / MEMBERS_PER_TASK).alias("pieces")
     )
@@ -172,9 +172,9 @@ def candidate_pairs(signed: DataFrame, similarity: float) -> DataFrame:
         "piece", F.coalesce(F.pmod(F.hash("node"), F.col("pieces")), F.lit(0))
     )
     groups = spread.groupBy("bucket", "part", "piece").agg(
-        F.collect_list(F.struct("node", "code")).alias("members"), F.min("first").alias("first")
+        F.collect_list(F.struct("node", "code")).alias("members")
     )
-    large = placed.filter((F.col("n") > MEMBERS_PER_TASK) & (F.col("node") == F.col("first")))
+    large = placed.filter((F.col("n") > MEMBERS_PER_TASK) & (F.col("key") == F.col("first")))
     groups = groups.join(large.select("bucket", F.struct("node", "code").alias("extra")), "bucket", "left")
     everyone = F.when(F.col("extra").isNull(), F.col("members")).otherwise(
         F.array_distinct(F.concat("members", F.array("extra")))
@@ -263,7 +263,8 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float =
     folder = run_folder(spark, "near")
     sign_documents(docs, shingle).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
-    pairs = candidate_pairs(signed, similarity).checkpoint()
+    signed.select("node", "code", "bands").dropDuplicates(["node"]).write.parquet(f"{folder}/nodes")
+    pairs = candidate_pairs(spark.read.parquet(f"{folder}/nodes"), similarity).checkpoint()
     concerned = pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     keyed = texts_of(docs).select(F.md5(F.col("text").cast("binary")).alias("node"), "text")
     keyed.join(concerned, "node").dropDuplicates(["node"]).write.parquet(f"{folder}/texts")
