@@ -132,7 +132,7 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(runs[position]), bounds
 
 
-def slices_by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices_by_bytes(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that ``column`` has about ``most`` bytes in each (one text at least)."""
     for batch in batches:
         if not batch.num_rows:
