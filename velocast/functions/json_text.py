@@ -14,14 +14,12 @@ def allow_repeated_keys(spark: SparkSession) -> None:
 def is_valid_json(doc: Column) -> Column:
     """True when ``doc`` is one JSON text (RFC 8259); repeated object keys are allowed.
 
-    ``try_parse_json`` stops after the first value, so the text is also parsed
-    inside an array: trailing content then either breaks the parse or shows up
-    as a second element. Repeated keys need
-    ``spark.sql.variant.allowDuplicateKeys=true`` (see ``allow_repeated_keys``).
+    The text is parsed as the one element of an array and as the value of a key.
+    Text that closes the array early breaks the second parse, and text that closes
+    the object early breaks the first.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
-    return (
-        doc.isNotNull()
-        & F.try_parse_json(doc).isNotNull()
-        & F.coalesce(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1, F.lit(False))
-    )
+    options = {"columnNameOfCorruptRecord": "bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit('{"v":['), doc, F.lit("]}")), "v array<string>, bad string", options)
+    value = F.from_json(F.concat(F.lit('{"v":'), doc, F.lit("}")), "v string, bad string", options)
+    one = element["bad"].isNull() & value["bad"].isNull() & (F.size(element["v"]) == 1)
+    return doc.isNotNull() & F.coalesce(one, F.lit(False))

@@ -51,8 +51,15 @@ def validate_trips(trips: DataFrame) -> DataFrame:
     """Every distinct trip row with copies, its violations (in a fixed order) and ``valid``."""
     rows = distinct_trip_rows(trips)
     rows = rows.join(conflicting_rides(rows), "ride_id", "left")
+    return rows.select(*TRIP_COLUMNS, "copies", _violations(F.col("conflict")).alias("reasons")).withColumn(
+        "valid", F.size("reasons") == 0
+    )
+
+
+def _violations(conflict: F.Column) -> F.Column:
+    """The rules that a row breaks, in a fixed order."""
     micros = _duration_micros()
-    reasons = F.array_compact(
+    return F.array_compact(
         F.array(
             *[F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in NULLABLE_TRIP_COLUMNS],
             F.when(_both_times() & (F.col("ended_at") <= F.col("started_at")), F.lit("end_not_after_start")),
@@ -60,17 +67,21 @@ def validate_trips(trips: DataFrame) -> DataFrame:
                 _both_times() & ~micros.between(MIN_TRIP_MICROS, MAX_TRIP_MICROS),
                 F.lit("duration_out_of_range"),
             ),
-            F.when(F.col("conflict"), F.lit("conflicting_ride_id")),
+            F.when(conflict, F.lit("conflicting_ride_id")),
         )
     )
-    return rows.select(*TRIP_COLUMNS, "copies", reasons.alias("reasons")).withColumn(
-        "valid", F.size("reasons") == 0
-    )
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:
-    """Valid trips, one copy each; each ride id appears once."""
-    return validate_trips(trips).filter("valid").select(*TRIP_COLUMNS)
+    """Valid trips, one copy each; each ride id appears once.
+
+    A ride id has one version if the least and the greatest of its rows are equal,
+    which takes one pass and combines before the shuffle.
+    """
+    version = F.struct(*NULLABLE_TRIP_COLUMNS)
+    rides = trips.groupBy("ride_id").agg(F.min(version).alias("least"), F.max(version).alias("most"))
+    single = rides.filter(F.col("least").eqNullSafe(F.col("most"))).select("ride_id", "least.*")
+    return single.filter(F.size(_violations(F.lit(False))) == 0).select(*TRIP_COLUMNS)
 
 
 def check_not_null(trips: DataFrame) -> DataFrame:

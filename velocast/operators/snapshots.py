@@ -95,11 +95,11 @@ def flatten_station_status(stored: DataFrame) -> DataFrame:
 def snapshot_station_lookup(stored: DataFrame, station: str) -> DataFrame:
     """Every stored entry of one station.
 
-    Documents are pre-filtered on the station text, which any matching entry
-    must contain, so most documents are never parsed.
+    Documents are pre-filtered on the station text, so most are never parsed; those
+    with a backslash may write the id with escapes and are always parsed.
     """
-    candidates = stored.filter(F.col("json_doc").contains(station))
-    flat = flatten_station_status(candidates).filter(F.col("station_id") == station)
+    text = F.col("json_doc")
+    flat = flatten_station_status(stored.filter(text.contains(station) | text.contains("\\"))).filter(F.col("station_id") == station)
     return flat.select("snapshot_ts", "station_id", "num_bikes_available", "num_docks_available", "last_reported")
 
 

@@ -44,9 +44,11 @@ class ForestSettings:
 
     num_trees: int = 100
     max_depth: int = 20
-    min_instances_per_node: int = 4
+    min_instances_per_node: int = 5
     max_bins: int = 32
     seed: int = 42
+    # Training rows are dealt into so many partitions before a fit, whatever their layout was.
+    partitions: int = 64
 
 
 def model_inputs(columns: list[str]) -> list[str]:
@@ -141,9 +143,17 @@ def model_pipeline(stats: dict, settings: ForestSettings = ForestSettings()) ->
     return Pipeline(stages=[scaler_step(stats), assembler, forest(settings)])
 
 
+def fixed_layout(train: DataFrame, partitions: int) -> DataFrame:
+    """The rows in an order and partitioning that follow from their values alone.
+
+    Bootstrap samples are drawn by position, so equal rows then give equal forests.
+    """
+    return train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
+
+
 def fit_model(train: DataFrame, stats: dict, settings: ForestSettings = ForestSettings()) -> PipelineModel:
     """Fit scaler-fill-assemble-forest on the training rows (label column required)."""
-    return model_pipeline(stats, settings).fit(train)
+    return model_pipeline(stats, settings).fit(fixed_layout(train, settings.partitions))
 
 
 def model_input_names(model: PipelineModel) -> list[str]:
@@ -158,7 +168,7 @@ def cross_validate(
     spark = train.sparkSession
     prepared = model_pipeline(stats, settings).getStages()
     scale, assemble, regressor = prepared
-    vectors = assemble.transform(scale.transform(train)).select("fold", "label", "features").cache()
+    vectors = assemble.transform(scale.transform(fixed_layout(train, settings.partitions))).select("fold", "label", "features").cache()
     rows = []
     for f in range(n_folds):
         held = vectors.filter(F.col("fold") == f)

@@ -18,6 +18,15 @@ class NoTrainingMonthError(RuntimeError):
     """A system has no landed archive for either candidate month."""
 
 
+def chosen_months(members: DataFrame, run_date: dt.date) -> DataFrame:
+    """The training archive of every system; fails if any system has none."""
+    months = select_training_month(members, run_date)
+    missing = months.filter(F.col("error").isNotNull()).select("system").collect()
+    if missing:
+        raise NoTrainingMonthError("no training archive for: " + ", ".join(r["system"] for r in missing))
+    return months
+
+
 def retrain_and_promote_run(
     spark: SparkSession,
     lines: DataFrame,
@@ -32,10 +41,7 @@ def retrain_and_promote_run(
 
     Fails, writing nothing, when any system lacks an archive for both months.
     """
-    months = select_training_month(members, run_date)
-    missing = months.filter(F.col("error").isNotNull()).select("system").limit(20).collect()
-    if missing:
-        raise NoTrainingMonthError("no training archive for: " + ", ".join(r["system"] for r in missing))
+    months = chosen_months(members, run_date)
     chosen = months.select(F.col("archive_path"))
     archive_members = members.join(chosen, "archive_path", "left_semi")
     archive_lines = lines.filter(F.col("member_name").isNotNull()).join(
@@ -60,6 +66,7 @@ def retrain_and_promote(
     spark: SparkSession, data_dir: str, run_date: str = "2025-09-15", baseline: float = serving.DEFAULT_BASELINE
 ) -> DataFrame:
     """Nightly run over the landed data, on a run history seeded with the landed runs."""
+    chosen_months(read_landed(spark, data_dir, "archive_members"), dt.date.fromisoformat(run_date))
     ws = workspace(spark)
     read_landed(spark, data_dir, "run_metrics").write.mode("overwrite").parquet(ws.history)
     return retrain_and_promote_run(
