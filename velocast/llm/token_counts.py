@@ -15,14 +15,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocast.llm.texts import texts_of
 from velocast.session import run_folder
 
 # Pre-tokens whose counts every task gets; all others are joined.
-BROADCAST_WORDS = 200_000
+BROADCAST_WORDS = 400_000
 # Distinct pre-tokens a task holds before it passes its counts on.
 HELD_WORDS = 500_000
 
@@ -85,6 +85,23 @@ def word_pieces(words: DataFrame, model_path: str) -> DataFrame:
     return words.withColumn("pieces", pieces("word"))
 
 
+def _level(n: Column) -> Column:
+    """A coarse scale of frequency, so that few levels cover any corpus."""
+    return F.floor(F.log2(n) * 16)
+
+
+def _broadcast_level(words: DataFrame) -> int:
+    """The lowest level of frequency from which on at most ``BROADCAST_WORDS`` words remain."""
+    levels = words.groupBy(_level(F.col("n")).alias("level")).count().orderBy(F.desc("level")).collect()
+    total, lowest = 0, 1 << 20
+    for row in levels:
+        total += row["count"]
+        if total > BROADCAST_WORDS:
+            break
+        lowest = row["level"]
+    return lowest
+
+
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
     """Tokens of every whole text as the SentencePiece model at ``model_path`` counts them.
 
@@ -102,7 +119,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     folder = run_folder(spark, "words")
     word_pieces(count_words(texts), model_path).write.parquet(folder)
     words = spark.read.parquet(folder)
-    frequent = words.orderBy(F.desc("n")).limit(BROADCAST_WORDS).select("word", "pieces").toPandas()
+    frequent = words.filter(_level(F.col("n")) >= _broadcast_level(words)).select("word", "pieces").toPandas()
     known = spark.sparkContext.broadcast(dict(zip(frequent["word"], frequent["pieces"].tolist(), strict=True)))
     id_field = docs.schema["doc_id"].dataType.simpleString()
 
