@@ -179,8 +179,8 @@ def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
     everyone = F.when(F.col("extra").isNull(), F.col("members")).otherwise(
         F.array_distinct(F.concat("members", F.array("extra")))
     )
-    # Signatures estimate the similarity with an error of 0.035; links well below are left out.
-    least = similarity - 0.09
+    # Signatures estimate the similarity with a standard error of 0.035; four of them are allowed for.
+    least = similarity - 0.15
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
