@@ -2,7 +2,7 @@
 
 import os
 
-from velocast.operators import weather
+from velocast.operators import normalize, weather
 from velocast.plans.features import landed_features
 from velocast.plans import trips
 from velocast.sources import trip_files
@@ -15,7 +15,11 @@ def plan_text(df) -> str:
 
 def test_feature_job_runs_in_the_jvm(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    plan = plan_text(landed_features(spark, d))
+    features = plan_text(landed_features(spark, d))
+    assert "Python" not in features and "ArrowEval" not in features
+    assert "BroadcastHashJoin" in features
+    lines = read_landed(spark, d, "trip_csv_lines")
+    plan = plan_text(normalize.hourly_counts_by_file(lines, trip_files.read_headers(lines)))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastHashJoin" in plan
     assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,1)" in plan

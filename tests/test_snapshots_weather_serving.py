@@ -175,5 +175,16 @@ def test_snapshot_availability_counts_retries_once(spark):
     stored = spark.createDataFrame(
         [(utc(2025, 7, 1, 10, 0, 0), doc), (utc(2025, 7, 1, 10, 0, 5), doc), (utc(2025, 7, 1, 10, 30), later)], STATION_STATUS_RAW
     )
-    got = snapshots.snapshot_availability_hourly(snapshots.flatten_station_status(stored)).first()
+    got = snapshots.snapshot_availability_hourly(stored).first()
     assert (got["n_entries"], got["avg_bikes_available"], got["min_bikes_available"], got["avg_docks_available"]) == (2, 3.0, 2, 6.0)
+
+
+def test_snapshot_availability_counts_every_poll_of_an_idle_station(spark):
+    # Made-up polls: the station reports nothing new, the poll's own time moves on.
+    doc = '{"last_updated": %d, "data": {"stations": [{"station_id": "A1", "num_bikes_available": %d, "last_reported": 1751328000}]}}'
+    stored = spark.createDataFrame(
+        [(utc(2025, 7, 1, 10, 0), doc % (1, 4)), (utc(2025, 7, 1, 10, 10), doc % (2, 4)), (utc(2025, 7, 1, 10, 20), doc % (3, 1))],
+        STATION_STATUS_RAW,
+    )
+    got = snapshots.snapshot_availability_hourly(stored).first()
+    assert (got["n_entries"], got["avg_bikes_available"], got["min_bikes_available"]) == (3, 3.0, 1)

@@ -58,6 +58,7 @@ def test_load_is_idempotent_and_quarantines_changed_rides(spark):
     assert (loaded.inserted, loaded.quarantined) == (2, 1)
     again = trip_store.load_trips(spark, first, path)
     assert again.inserted == 0
+    assert rows_of(trip_store.read_quarantine(spark, path), "ride_id") == [(3,)]
     changed = raw_trips(spark, [trip(2, 900), trip(4, 600)])
     third = trip_store.load_trips(spark, changed, path)
     assert third.inserted == 1

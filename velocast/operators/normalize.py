@@ -11,7 +11,7 @@ combining, so a huge file costs one partial result per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocast.functions.csv_text import is_decimal_text, station_text
@@ -65,30 +65,32 @@ def end_station_key(data: DataFrame) -> DataFrame:
 
 
 def duration_flags(data: DataFrame) -> DataFrame:
-    """Per file with a ``tripduration`` column: whether every non-null value is a decimal number."""
+    """Per file: whether every non-null ``tripduration`` value is a decimal number."""
     value = _field("duration")
     return (
-        data.filter(F.col("duration_pos").isNotNull())
-        .groupBy(*FILE_KEY)
+        data.groupBy(*FILE_KEY)
         .agg(F.bool_and(value.isNull() | is_decimal_text(value)).alias("duration_numeric"))
     )
 
 
 def with_duration_choice(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The file table plus ``duration_numeric`` (false when the file has no duration column)."""
+    """The file table plus ``duration_numeric`` (false when the file has no duration column).
+
+    Only files with a duration column are read for it.
+    """
     files = _materialized(files)
-    flags = duration_flags(data_lines(lines, files))
+    flags = duration_flags(data_lines(lines, files.filter(F.col("duration_pos").isNotNull())))
     flags = flags.select(*[F.col(c).alias(f"d_{c}") for c in FILE_KEY], "duration_numeric")
     cond = (F.col("source_path") == F.col("d_source_path")) & F.col("member_name").eqNullSafe(F.col("d_member_name"))
     joined = join_checked(files, flags, cond, "left").drop("d_source_path", "d_member_name")
     return _materialized(joined.withColumn("duration_numeric", F.coalesce(F.col("duration_numeric"), F.lit(False))))
 
 
-def _materialized(files: DataFrame) -> DataFrame:
-    """Checkpoint a per-file table (one row per file), so that its size check and its
-    broadcast do not each repeat the passes over the line table that produced it."""
-    ensure_checkpoint_dir(files.sparkSession)
-    return files.checkpoint(eager=True)
+def _materialized(table: DataFrame) -> DataFrame:
+    """Checkpoint a table that is small beside the lines, so that its size check and its
+    uses do not each repeat the passes over the line table that produced it."""
+    ensure_checkpoint_dir(table.sparkSession)
+    return table.checkpoint(eager=True)
 
 
 def ride_minutes(data: DataFrame) -> DataFrame:
@@ -101,6 +103,11 @@ def ride_minutes(data: DataFrame) -> DataFrame:
     )
 
 
+def resolved_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every kept data line of the resolved files in ``headers``, split into fields."""
+    return data_lines(lines, _materialized(resolved_files(headers)))
+
+
 def prepared_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Resolved files of ``headers`` with their duration choice, materialized once."""
     return with_duration_choice(resolved_files(headers), lines)
@@ -165,12 +172,34 @@ def hourly_demand_one_pass(lines: DataFrame, headers: DataFrame) -> DataFrame:
     The per-file choice between ``tripduration`` and the timestamps needs the
     whole file, so both ride lengths are computed for every line and counted per
     (file, station, date, hour) together with whether the file's durations are
-    numeric so far. The choice is then made per file on those partial counts
-    (bounded by stations x hours per file, not by lines) and the chosen counts
-    are summed per station-hour. Equal to ``hourly_demand(clean_trips(...))``.
+    numeric so far. Those partial counts (bounded by stations x hours per file, not
+    by lines) are stored; one flag per file is aggregated from them and joined back,
+    so a huge file stays spread over the tasks. The chosen counts are then summed
+    per station-hour. Equal to ``hourly_demand(clean_trips(...))``.
+    """
+    partial = _materialized(hourly_counts_by_file(lines, headers))
+    flags = partial.groupBy(*[F.col(c).alias(f"n_{c}") for c in FILE_KEY]).agg(F.bool_and("numeric").alias("numeric_file"))
+    same_file = (F.col("source_path") == F.col("n_source_path")) & F.col("member_name").eqNullSafe(F.col("n_member_name"))
+    chosen = join_checked(partial, flags, same_file).select(
+        "start_station_id",
+        "ds",
+        "hour",
+        F.when(F.col("numeric_file"), F.col("n_duration")).otherwise(F.col("n_times")).alias("n"),
+        F.when(F.col("numeric_file"), F.col("s_duration")).otherwise(F.col("s_times")).alias("s"),
+    )
+    return (
+        chosen.filter(F.col("n") > 0)
+        .groupBy("start_station_id", "ds", "hour")
+        .agg(F.sum("n").cast("int").alias("trips"), (F.sum("s") / F.sum("n")).alias("avg_duration_min"))
+    )
+
+
+def hourly_counts_by_file(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Trips and summed minutes per file and station-hour, by ``tripduration`` and by the timestamps.
+
+    ``numeric`` tells whether all durations seen in the group are decimal numbers.
     """
-    files = _materialized(resolved_files(headers))
-    data = start_station_key(parsed_times(data_lines(lines, files)))
+    data = start_station_key(parsed_times(resolved_lines(lines, headers)))
     text = _field("duration")
     has_duration = F.col("duration_pos").isNotNull()
     from_duration = text.try_cast("double") / F.lit(60.0)
@@ -189,23 +218,10 @@ def hourly_demand_one_pass(lines: DataFrame, headers: DataFrame) -> DataFrame:
         by_times.alias("by_times"),
         F.when(by_times, from_times).alias("times_minutes"),
     )
-    partial = keyed.groupBy(*FILE_KEY, "start_station_id", "ds", "hour").agg(
+    return keyed.groupBy(*FILE_KEY, "start_station_id", "ds", "hour").agg(
         F.bool_and("numeric_line").alias("numeric"),
         F.count_if("by_duration").alias("n_duration"),
         F.sum("duration_minutes").alias("s_duration"),
         F.count_if("by_times").alias("n_times"),
         F.sum("times_minutes").alias("s_times"),
     )
-    numeric_file = F.bool_and("numeric").over(Window.partitionBy(*FILE_KEY))
-    chosen = partial.withColumn("numeric_file", numeric_file).select(
-        "start_station_id",
-        "ds",
-        "hour",
-        F.when(F.col("numeric_file"), F.col("n_duration")).otherwise(F.col("n_times")).alias("n"),
-        F.when(F.col("numeric_file"), F.col("s_duration")).otherwise(F.col("s_times")).alias("s"),
-    )
-    return (
-        chosen.filter(F.col("n") > 0)
-        .groupBy("start_station_id", "ds", "hour")
-        .agg(F.sum("n").cast("int").alias("trips"), (F.sum("s") / F.sum("n")).alias("avg_duration_min"))
-    )

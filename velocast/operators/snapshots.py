@@ -124,15 +124,19 @@ def latest_station_status(flat: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_availability_hourly(flat: DataFrame) -> DataFrame:
+def without_retries(stored: DataFrame) -> DataFrame:
+    """Stored snapshots with each document once, at its first time: a retried poll repeats the whole document."""
+    return stored.groupBy("json_doc").agg(F.min("ts").alias("ts")).select("ts", "json_doc")
+
+
+def snapshot_availability_hourly(stored: DataFrame) -> DataFrame:
     """Per station and UTC hour of the snapshot: mean and least bikes, mean docks.
 
-    A retried poll repeats its entries with the same last_reported time, so
-    entries are counted once per (station, hour, last_reported, counts).
+    Retried polls count once. Every other poll counts, also of an idle station,
+    whose entries do not change from poll to poll.
     """
-    entries = flat.withColumn("hour_ts", utc_hour(F.col("snapshot_ts"))).dropDuplicates(
-        ["station_id", "hour_ts", "last_reported", "num_bikes_available", "num_ebikes_available", "num_docks_available"]
-    )
+    flat = flatten_station_status(without_retries(stored))
+    entries = flat.withColumn("hour_ts", utc_hour(F.col("snapshot_ts")))
     return entries.groupBy("station_id", "hour_ts").agg(
         F.count(F.lit(1)).alias("n_entries"),
         F.avg("num_bikes_available").alias("avg_bikes_available"),

@@ -39,16 +39,22 @@ def build_features(lines: DataFrame, members: DataFrame) -> FeatureBuild:
     return FeatureBuild(features, normalize.missing_time_columns(headers))
 
 
+def report_skipped_files(spark: SparkSession, skipped: DataFrame, path: str) -> int:
+    """Store the report of files that could not be read, log their number and return it."""
+    skipped.write.mode("overwrite").parquet(path)
+    count = spark.read.parquet(path).count()
+    if count:
+        log.warning("skipped %d files without time columns, listed in %s", count, path)
+    return count
+
+
 def run_feature_job(spark: SparkSession, lines: DataFrame, members: DataFrame, out_path: str) -> DataFrame:
     """Build the features, overwrite ``out_path`` with them and return the stored table.
 
-    Files missing time columns are logged and written to ``<out_path>_skipped_files``.
+    Files missing time columns are counted in the log and written to ``<out_path>_skipped_files``.
     """
     build = build_features(lines, members)
-    skipped = build.skipped_files
-    skipped.write.mode("overwrite").parquet(f"{out_path}_skipped_files")
-    for row in spark.read.parquet(f"{out_path}_skipped_files").limit(100).collect():
-        log.warning("skipped %s %s: %s", row["source_path"], row["member_name"], row["error"])
+    report_skipped_files(spark, build.skipped_files, f"{out_path}_skipped_files")
     feature_store.write_features(build.features, out_path)
     return feature_store.scan_features(spark, out_path)
 

@@ -70,4 +70,4 @@ def latest_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_availability_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean bikes and docks available per station, from the stored snapshots."""
-    return ops.snapshot_availability_hourly(ops.flatten_station_status(_stored(spark, data_dir)))
+    return ops.snapshot_availability_hourly(_stored(spark, data_dir))

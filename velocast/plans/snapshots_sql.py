@@ -33,10 +33,12 @@ FROM station_status_raw WHERE json_doc IS NOT NULL AND NOT json_valid(json_doc)"
   WHERE ts >= TIMESTAMPTZ '2025-08-01 00:00:00+00' AND ts < TIMESTAMPTZ '2025-09-01 00:00:00+00'
 ) WHERE rank <= 10""",
     "flatten_station_status": STORED + "SELECT * FROM flat",
-    "snapshot_availability_hourly": STORED
+    "snapshot_availability_hourly": STORED.replace(
+        "SELECT ts, json_doc FROM station_status_raw", "SELECT min(ts) AS ts, json_doc FROM station_status_raw"
+    ).replace("json_valid(json_doc)", "json_valid(json_doc) GROUP BY json_doc")
     + """, e AS (
-  SELECT DISTINCT station_id, to_timestamp(floor(epoch_us(snapshot_ts) / 3600000000.0) * 3600) AS hour_ts,
-         last_reported, num_bikes_available, num_ebikes_available, num_docks_available
+  SELECT station_id, to_timestamp(floor(epoch_us(snapshot_ts) / 3600000000.0) * 3600) AS hour_ts,
+         num_bikes_available, num_docks_available
   FROM flat
 )
 SELECT station_id, hour_ts, count(*) AS n_entries, avg(num_bikes_available) AS avg_bikes_available,

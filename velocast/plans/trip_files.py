@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.operators import demand, normalize
-from velocast.plans.features import landed_features
+from velocast.plans.features import landed_features, report_skipped_files
 from velocast.sources import archives, trip_files
 from velocast.sources.feature_store import scan_features as read_feature_table
 from velocast.sources.feature_store import write_features as store_features
@@ -54,16 +54,21 @@ def _all_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.trip_lines(lines, trip_files.read_headers(lines))
 
 
+def _all_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return normalize.resolved_lines(lines, trip_files.read_headers(lines))
+
+
 def parse_trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _all_trip_lines(spark, data_dir).select(*normalize.LINE_KEY, "started_at", "ended_at")
+    return normalize.parsed_times(_all_split_lines(spark, data_dir)).select(*normalize.LINE_KEY, "started_at", "ended_at")
 
 
 def start_station_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _all_trip_lines(spark, data_dir).select(*normalize.LINE_KEY, "start_station_id")
+    return normalize.start_station_key(_all_split_lines(spark, data_dir)).select(*normalize.LINE_KEY, "start_station_id")
 
 
 def end_station_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _all_trip_lines(spark, data_dir).select(*normalize.LINE_KEY, "end_station_id")
+    return normalize.end_station_key(_all_split_lines(spark, data_dir)).select(*normalize.LINE_KEY, "end_station_id")
 
 
 def ride_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +85,11 @@ def filter_ride_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize.normalize_trips(_lines(spark, data_dir))
+    """Clean trips of every file; files without time columns are logged and stored as a report."""
+    lines = _lines(spark, data_dir)
+    headers = normalize.materialized_headers(trip_files.read_headers(lines))
+    report_skipped_files(spark, normalize.missing_time_columns(headers), f"{run_folder(spark, 'trips')}/skipped_files")
+    return normalize.clean_trips(lines, headers).drop("vintage")
 
 
 def union_trip_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +152,9 @@ def ordered_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the features twice to the same folder (the second replaces the first) and read back."""
+    """Write the features, replacing what the folder held, and read them back."""
     path = f"{run_folder(spark, 'features')}/features"
-    features = landed_features(spark, data_dir)
-    store_features(features, path)
-    store_features(features, path)
+    store_features(landed_features(spark, data_dir), path)
     return read_feature_table(spark, path)
 
 

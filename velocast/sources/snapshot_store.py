@@ -18,15 +18,17 @@ from velocast.operators.snapshots import (
     with_month,
 )
 from velocast.schemas import STATION_STATUS_RAW, with_field
-from velocast.session import ensure_checkpoint_dir
 
 REJECT_SUFFIX = "_rejected"
 
 
 def append_snapshots(spark: SparkSession, landed: DataFrame, table_path: str) -> None:
-    """Append valid landed snapshots to an unpartitioned table; reject the rest."""
-    ensure_checkpoint_dir(spark)
-    checked = snapshot_checks(landed).checkpoint(eager=True)
+    """Append valid landed snapshots to an unpartitioned table; reject the rest.
+
+    The landed rows are read once for each of the two tables, so no document is
+    stored more than once.
+    """
+    checked = snapshot_checks(landed)
     accepted_snapshots(checked).write.mode("append").parquet(table_path)
     rejected_snapshots(checked).write.mode("append").parquet(table_path + REJECT_SUFFIX)
 
@@ -37,8 +39,7 @@ def read_snapshots(spark: SparkSession, table_path: str) -> DataFrame:
 
 def ingest_station_snapshots(spark: SparkSession, landed: DataFrame, table_path: str) -> None:
     """Append valid landed snapshots to the month-partitioned history (any month)."""
-    ensure_checkpoint_dir(spark)
-    checked = snapshot_checks(landed).checkpoint(eager=True)
+    checked = snapshot_checks(landed)
     accepted = with_month(accepted_snapshots(checked)).hint("rebalance", "month")
     accepted.write.mode("append").partitionBy("month").parquet(table_path)
     rejected_snapshots(checked).write.mode("append").parquet(table_path + REJECT_SUFFIX)
@@ -61,8 +62,7 @@ def partition_snapshots(
     Rows outside the allowed months go to ``<table_path>_rejected`` with reason
     ``month_out_of_range``.
     """
-    ensure_checkpoint_dir(spark)
-    checked = month_range_check(stored, first_month, last_month).checkpoint(eager=True)
+    checked = month_range_check(stored, first_month, last_month)
     inside = checked.filter("in_range").select("ts", "json_doc", "month").hint("rebalance", "month")
     inside.write.mode("append").partitionBy("month").parquet(table_path)
     outside = checked.filter(~F.col("in_range")).select(

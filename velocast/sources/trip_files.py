@@ -100,11 +100,14 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Data lines of the files in ``files`` that pass the CSV rules.
 
     Empty lines are skipped and a line whose field count differs from its
-    header's is dropped. Returns the file key, line_no, ``fields`` (array of
-    values) and every column of ``files``.
+    header's is dropped. Lines of other files are dropped before they are split.
+    Returns the file key, line_no, ``fields`` (array of values) and every column
+    of ``files``.
     """
+    keys = files.select(*[F.col(c).alias(f"k_{c}") for c in FILE_KEY])
+    wanted = (F.col("source_path") == F.col("k_source_path")) & F.col("member_name").eqNullSafe(F.col("k_member_name"))
     cleaned = (
-        spread_for_cpu(lines.filter(F.col("line_no") > 1))
+        join_checked(spread_for_cpu(lines.filter(F.col("line_no") > 1)), keys, wanted, "left_semi")
         .select(*FILE_KEY, "line_no", strip_line_end(F.col("line")).alias("line"))
         .filter(F.col("line") != "")
         .select(*FILE_KEY, "line_no", split_fields(F.col("line")).alias("fields"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.times import utc_date
+from velocast.operators.joins import join_checked
 from velocast.operators.quality import validate_trips
 from velocast.operators.rollups import hourly_station_stats
 from velocast.schemas import HOURLY_STATION_STATS, TRIP_COLUMNS, TRIPS_RAW, with_field
@@ -58,11 +59,16 @@ def load_trips(spark: SparkSession, batch: DataFrame, table_path: str) -> LoadRe
     appended. A valid row whose ride id is stored with identical values is
     skipped; with other values it is quarantined as ``ride_id_exists`` and the
     stored row kept. Rejected rows go to ``<table_path>_quarantine`` with their
-    reasons. Loading the same batch again adds nothing.
+    reasons. Loading the same batch again adds nothing to either table.
+
+    Only stored rows with a ride id of the batch are compared; the ids of a small
+    batch are broadcast, so the stored table is not shuffled.
     """
     ensure_checkpoint_dir(spark)
     checked = validate_trips(batch)
     stored = read_trip_table(spark, table_path).select(*[F.col(c).alias(f"s_{c}") for c in TRIP_COLUMNS])
+    batch_ids = batch.select("ride_id").distinct()
+    stored = join_checked(stored, batch_ids, F.col("s_ride_id") == F.col("ride_id"), "left_semi")
     same = F.lit(True)
     for c in TRIP_COLUMNS[1:]:
         same = same & F.col(c).eqNullSafe(F.col(f"s_{c}"))
@@ -89,6 +95,11 @@ def load_trips(spark: SparkSession, batch: DataFrame, table_path: str) -> LoadRe
         .otherwise(F.col("reasons"))
         .alias("reasons"),
     )
+    held = read_if_exists(spark, table_path + QUARANTINE_SUFFIX, quarantine.schema)
+    if held is not None:
+        new, old = quarantine.alias("new"), held.alias("old")
+        repeated = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in quarantine.columns]
+        quarantine = new.join(old, repeated, "left_anti")
     quarantine.write.mode("append").parquet(table_path + QUARANTINE_SUFFIX)
     counts = {r["status"]: r["n"] for r in decided.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     touched = [r["start_date"] for r in inserts.select("start_date").distinct().collect()]
