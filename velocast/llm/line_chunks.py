@@ -38,8 +38,10 @@ def repeated_chunks(docs: DataFrame, least_words: int) -> DataFrame:
     # Whole repeated rows are one document here.
     lines = hashed.dropDuplicates(DOCUMENT).select("doc_id", *DOCUMENT, F.posexplode("lines").alias("at", "l"))
     lines = lines.select("doc_id", *DOCUMENT, "at", "l.line", "l.words")
-    often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    counted = lines.join(often, "line", "left")
+    often = lines.groupBy("line").agg(F.min("words").alias("words"), F.count(F.lit(1)).alias("times")).filter("times > 1")
+    # With the words as a second key the join has a shuffle of its own, so that adaptive
+    # execution can split a line that is everywhere; after the grouping's shuffle it could not.
+    counted = lines.join(often, ["line", "words"], "left")
     order = Window.partitionBy(*DOCUMENT).orderBy("at")
     last_line, last_words, last_times = (F.lag(c).over(order) for c in ("line", "words", "times"))
     border = (
