@@ -87,6 +87,23 @@ def test_refresh_rewrites_only_changed_days(spark):
     assert rollups.check_rollup_key(trip_store.read_rollup(spark, rollup)).count() == 0
 
 
+def test_refresh_writes_only_changed_hours(spark, tmp_path):
+    table, rollup = f"{tmp_path}/trips", f"{tmp_path}/rollup"
+
+    def refresh(rows):
+        trip_store.load_trips(spark, raw_trips(spark, rows), table)
+        trip_store.refresh_hourly_stats(spark, table, rollup)
+        return {str(p) for p in (tmp_path / "rollup").rglob("*.parquet")}
+
+    before = refresh([trip(1, 600, start=utc(2025, 7, 1, 10)), trip(2, 600, start=utc(2025, 7, 1, 11))])
+    after = refresh([trip(3, 600, start=utc(2025, 7, 1, 11, 5))])
+    assert before < after
+    added = spark.read.parquet(*(after - before))
+    assert rows_of(added, "hour_ts", "trips", "version") == [(dt.datetime(2025, 7, 1, 11), 2, 2)]
+    current = trip_store.read_rollup(spark, rollup)
+    assert rows_of(current, "hour_ts", "trips") == [(dt.datetime(2025, 7, 1, 10), 1), (dt.datetime(2025, 7, 1, 11), 2)]
+
+
 def test_member_types_compare_exactly(spark):
     rows = [trip(i, 600, member=m) for i, m in enumerate(["member", "Member", "MEMBER", "member"])]
     stats = rollups.hourly_station_stats(quality.valid_trips(raw_trips(spark, rows))).first()

@@ -1,9 +1,9 @@
 """The stored trip table and its stored hourly rollup.
 
 The trip table holds one row per ride id, partitioned by the UTC start date
-(``start_date``); the rollup is partitioned by the UTC date of its hour
-(``hour_date``), so refreshing a day reads one trip partition and rewrites one
-rollup partition.
+(``start_date``). The rollup is partitioned by the UTC date of its hour
+(``hour_date``) and holds versions of station-hours, the newest of which counts: a
+refresh reads the trips of the days it is given and adds only what changed.
 """
 
 from __future__ import annotations
@@ -115,15 +115,54 @@ def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _rollup_schema():
-    return with_field(HOURLY_STATION_STATS, "hour_date", "date")
+    return with_field(with_field(HOURLY_STATION_STATS, "version", "bigint"), "hour_date", "date")
 
 
-def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rollup, without its partition column."""
+def _newest_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The newest stored version of every station-hour, those without trips included."""
     stored = read_if_exists(spark, path, _rollup_schema())
     if stored is None:
-        return spark.createDataFrame([], HOURLY_STATION_STATS)
-    return stored.drop("hour_date")
+        return spark.createDataFrame([], _rollup_schema())
+    newest = F.max_by(F.struct("trips", "avg_duration", "member_types", "version"), "version").alias("newest")
+    rows = stored.groupBy("hour_date", "start_station_id", "hour_ts").agg(newest)
+    return rows.select("start_station_id", "hour_ts", "newest.*", "hour_date")
+
+
+def read_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The current hourly rollup."""
+    return _newest_rollup(spark, path).filter("trips > 0").select(*HOURLY_STATION_STATS.fieldNames())
+
+
+def store_changes(fresh: DataFrame, stored: DataFrame, rollup_path: str) -> list[dt.date]:
+    """Append the station-hours of ``fresh`` that differ from ``stored`` as new versions.
+
+    Both cover the same hours, ``stored`` being the newest versions at ``rollup_path``.
+    A station-hour that lost its last trip gets a version with zero trips. No stored
+    file is replaced, so running readers go on. Returns the dates of the changes.
+    """
+    ensure_checkpoint_dir(fresh.sparkSession)
+    key = ["start_station_id", "hour_ts"]
+    now, before = fresh.alias("now"), stored.alias("before")
+    differs = ~F.coalesce("now.trips", F.lit(0)).eqNullSafe(F.coalesce("before.trips", F.lit(0)))
+    for c in ("avg_duration", "member_types"):
+        differs = differs | ~F.col(f"now.{c}").eqNullSafe(F.col(f"before.{c}"))
+    changes = (
+        now.join(before, [F.col(f"now.{k}") == F.col(f"before.{k}") for k in key], "full_outer")
+        .filter(differs)
+        .select(
+            *[F.coalesce(f"now.{k}", f"before.{k}").alias(k) for k in key],
+            F.coalesce("now.trips", F.lit(0)).cast("long").alias("trips"),
+            "now.avg_duration",
+            "now.member_types",
+            (F.coalesce("before.version", F.lit(0)) + 1).cast("long").alias("version"),
+        )
+        .withColumn("hour_date", utc_date(F.col("hour_ts")))
+        .checkpoint()
+    )
+    changed_dates = sorted(r["hour_date"] for r in changes.select("hour_date").distinct().collect())
+    if changed_dates:
+        changes.hint("rebalance", "hour_date").write.mode("append").partitionBy("hour_date").parquet(rollup_path)
+    return changed_dates
 
 
 def refresh_hourly_stats(
@@ -134,42 +173,24 @@ def refresh_hourly_stats(
 ) -> list[dt.date]:
     """Bring the stored rollup in line with the stored trip table.
 
-    Recomputes the rollup of the given start dates (all dates when None),
-    compares it with the stored rollup and overwrites only the date partitions
-    that differ (dynamic partition overwrite); other partitions are not
-    touched. Returns the dates rewritten; a repeated refresh rewrites none.
+    Recomputes the rollup of the given start dates (all dates when None) and
+    writes only the station-hours that differ. Returns the dates of the changes;
+    a repeated refresh writes nothing.
     """
     trips = read_trip_table(spark, table_path)
+    stored = _newest_rollup(spark, rollup_path)
     if dates is not None:
         trips = trips.filter(F.col("start_date").isin(dates))
-    fresh = hourly_station_stats(trips.drop("start_date")).withColumn(
-        "hour_date", utc_date(F.col("hour_ts"))
-    )
-    stored = read_if_exists(spark, rollup_path, _rollup_schema())
-    if stored is None:
-        stored = spark.createDataFrame([], _rollup_schema())
-    if dates is not None:
         stored = stored.filter(F.col("hour_date").isin(dates))
-    key = ["start_station_id", "hour_ts", "hour_date"]
-    a, b = fresh.alias("a"), stored.alias("b")
-    cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key]
-    differs = F.lit(False)
-    for c in ("trips", "avg_duration", "member_types"):
-        differs = differs | ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-    changed = (
-        a.join(b, cond, "full_outer")
-        .filter(differs)
-        .select(F.coalesce(F.col("a.hour_date"), F.col("b.hour_date")).alias("hour_date"))
-        .distinct()
-    )
-    changed_dates = sorted(r["hour_date"] for r in changed.collect())
-    if changed_dates:
-        (
-            fresh.filter(F.col("hour_date").isin(changed_dates))
-            .hint("rebalance", "hour_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour_date")
-            .parquet(rollup_path)
-        )
-    return changed_dates
+    return store_changes(hourly_station_stats(trips.drop("start_date")), stored, rollup_path)
+
+
+def refresh_hours(spark: SparkSession, trips: DataFrame, hours: DataFrame, rollup_path: str) -> list[dt.date]:
+    """Bring the given ``hours`` (column ``hour_ts``) of the stored rollup in line with ``trips``.
+
+    ``trips`` are valid trips and must hold all those that started in these hours.
+    """
+    fresh = join_checked(hourly_station_stats(trips), hours, "hour_ts", "left_semi")
+    dates = [r["d"] for r in hours.select(utc_date(F.col("hour_ts")).alias("d")).distinct().collect()]
+    stored = _newest_rollup(spark, rollup_path).filter(F.col("hour_date").isin(dates))
+    return store_changes(fresh, join_checked(stored, hours, "hour_ts", "left_semi"), rollup_path)

@@ -1,84 +1,66 @@
-"""Keeping the hourly station rollup current from a stream of raw trip rows.
+"""Keeping the stored hourly station rollup current from a stream of raw trip rows.
 
-Each raw row becomes a ride version: a text form of the whole row, its own
-validity and its rollup key (station, UTC hour, member type). Streaming
-deduplication on (ride id, version) keeps one copy of every distinct version
-in the state store and appends it, once, to an exactly-once Parquet log; exact
-repeats are dropped however far apart they arrive. The rollup is read from the
-log: a ride counts when it has exactly one distinct version and that version is
-valid, so a conflicting version arriving in any later micro-batch removes the
-ride. Rows may arrive in any start-time order; no watermark drops them. All of
-it runs in the JVM.
+Every micro-batch is appended to a log of raw rows and the hours it concerns are
+computed again from that log, so the stream itself keeps no state. A ride counts
+when all its rows are equal and valid; a conflicting row takes it back however late
+it arrives, and rows may come in any order of start times. A repeated batch replaces
+its own rows in the log and then finds nothing to change in the rollup.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from velocast.functions.times import instant_micros_between, utc_hour
-from velocast.operators.quality import MAX_TRIP_MICROS, MIN_TRIP_MICROS
-from velocast.operators.rollups import rollup_from_member_counts
-from velocast.schemas import TRIP_COLUMNS
+from pyspark.sql.types import DateType, LongType
+
+from velocast.functions.times import utc_date, utc_hour
+from velocast.operators.joins import join_checked
+from velocast.operators.quality import valid_trips
+from velocast.schemas import TRIP_COLUMNS, TRIPS_RAW, with_field
+from velocast.session import ensure_checkpoint_dir
+from velocast.sources.trip_store import refresh_hours
 from velocast.streaming.files import run_available
 
-VERSION_SCHEMA = (
-    "ride_id BIGINT, version STRING, row_valid BOOLEAN, start_station_id INT, "
-    "hour_ts TIMESTAMP, member_type STRING, micros BIGINT"
-)
-
-
-def ride_versions(trips: DataFrame) -> DataFrame:
-    """Per raw row: a text form of the whole row, its own validity and its rollup key."""
-    micros = instant_micros_between(F.col("started_at"), F.col("ended_at"))
-    complete = F.lit(True)
-    for c in TRIP_COLUMNS[1:]:
-        complete = complete & F.col(c).isNotNull()
-    row_valid = complete & (F.col("ended_at") > F.col("started_at")) & micros.between(MIN_TRIP_MICROS, MAX_TRIP_MICROS)
-    return trips.select(
-        "ride_id",
-        F.to_json(F.struct(*[F.col(c).cast("string") for c in TRIP_COLUMNS])).alias("version"),
-        F.coalesce(row_valid, F.lit(False)).alias("row_valid"),
-        "start_station_id",
-        utc_hour(F.col("started_at")).alias("hour_ts"),
-        "member_type",
-        micros.alias("micros"),
-    )
-
-
-def distinct_versions(trips_stream: DataFrame) -> DataFrame:
-    """Each distinct (ride id, version), emitted the first time it arrives."""
-    return ride_versions(trips_stream).dropDuplicates(["ride_id", "version"])
-
-
-def start_hourly_stats(trips_stream: DataFrame, log_path: str, checkpoint_path: str, available_now: bool = True):
-    writer = (
-        distinct_versions(trips_stream)
-        .writeStream.format("parquet")
-        .option("path", log_path)
-        .option("checkpointLocation", checkpoint_path)
+LOG_SCHEMA = with_field(with_field(TRIPS_RAW, "start_date", DateType()), "batch_id", LongType())
+
+
+def hourly_batch(log_path: str, rollup_path: str):
+    """The ``foreachBatch`` function: log the rows, then refresh the hours of their rides."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
+        (
+            batch.withColumns({"start_date": utc_date(F.col("started_at")), "batch_id": F.lit(batch_id).cast("bigint")})
+            .hint("rebalance", "start_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("start_date", "batch_id")
+            .parquet(log_path)
+        )
+        log = spark.read.schema(LOG_SCHEMA).parquet(log_path).withColumn("hour_ts", utc_hour(F.col("started_at")))
+        # A ride's earlier rows may lie in other hours, which lose it if the new ones conflict.
+        arrived = log.filter(F.col("batch_id") == batch_id).select("ride_id").distinct()
+        hours = (
+            join_checked(log, arrived, "ride_id", "left_semi").filter("hour_ts is not null").select("hour_ts").distinct()
+        ).checkpoint()
+        dates = [r["d"] for r in hours.select(utc_date(F.col("hour_ts")).alias("d")).distinct().collect()]
+        started = join_checked(log.filter(F.col("start_date").isin(dates)), hours, "hour_ts", "left_semi")
+        rides = join_checked(log, started.select("ride_id").distinct(), "ride_id", "left_semi")
+        refresh_hours(spark, valid_trips(rides.select(*TRIP_COLUMNS)), hours, rollup_path)
+
+    return apply
+
+
+def start_hourly_stats(
+    trips_stream: DataFrame, log_path: str, rollup_path: str, checkpoint_path: str, available_now: bool = True
+):
+    writer = trips_stream.writeStream.foreachBatch(hourly_batch(log_path, rollup_path)).option(
+        "checkpointLocation", checkpoint_path
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def rollup_from_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The current hourly rollup from the version log.
-
-    Rides are combined map-side per task before the shuffle by ride id, so a
-    ride id with very many versions stays one partial row per task.
-    """
-    versions = spark.read.schema(VERSION_SCHEMA).parquet(log_path)
-    rides = versions.groupBy("ride_id").agg(
-        F.count(F.lit(1)).alias("n_versions"),
-        F.first(F.struct("row_valid", "start_station_id", "hour_ts", "member_type", "micros")).alias("v"),
-    )
-    counted = rides.filter((F.col("n_versions") == 1) & F.col("v.row_valid")).select("v.*")
-    counts = counted.groupBy("start_station_id", "hour_ts", "member_type").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("micros").alias("micros")
-    )
-    return rollup_from_member_counts(counts)
-
-
-def update_available(trips_stream: DataFrame, log_path: str, checkpoint_path: str) -> None:
-    run_available(start_hourly_stats(trips_stream, log_path, checkpoint_path))
+def update_available(trips_stream: DataFrame, log_path: str, rollup_path: str, checkpoint_path: str) -> None:
+    run_available(start_hourly_stats(trips_stream, log_path, rollup_path, checkpoint_path))
