@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocast.operators import demand, normalize
+from velocast.operators import demand, normalize, weather
 from velocast.sources import feature_store
 from velocast.sources.landing import read_landed
 from velocast.sources.trip_files import landed_files
-from velocast.session import run_folder
+from velocast.session import ensure_checkpoint_dir, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,12 @@ class FeatureBuild:
     skipped_files: DataFrame
 
 
-def build_features(lines: DataFrame, members: DataFrame) -> FeatureBuild:
-    """Hourly station features from all landed files (plain files and chosen archive members)."""
-    headers = normalize.materialized_headers(landed_files(lines, members))
+def build_features(lines: DataFrame, members: DataFrame, all_members: bool = False) -> FeatureBuild:
+    """Hourly station features from all landed files.
+
+    One chosen member of each archive is read, or all its trip files with ``all_members``.
+    """
+    headers = normalize.materialized_headers(landed_files(lines, members, all_members))
     hourly = normalize.hourly_demand_one_pass(lines, headers)
     features = demand.cast_feature_schema(demand.row_lags(demand.calendar_features(hourly)))
     return FeatureBuild(features, normalize.missing_time_columns(headers))
@@ -48,14 +51,38 @@ def report_skipped_files(spark: SparkSession, skipped: DataFrame, path: str) ->
     return count
 
 
-def run_feature_job(spark: SparkSession, lines: DataFrame, members: DataFrame, out_path: str) -> DataFrame:
+def with_weather(features: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add the hour's averaged weather as three more inputs, at most one weather row per station-hour.
+
+    Readings are limited to the features' date range before averaging; the features are
+    checkpointed because they are read for that range and for the join.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    features = features.checkpoint()
+    dates = demand.feature_date_bounds(features).first()
+    if dates["min_ds"] is None:
+        readings = readings.limit(0)
+    else:
+        readings = weather.weather_between(readings, dates["min_ds"], dates["max_ds"])
+    return demand.cast_feature_schema(weather.join_hourly_weather(features, weather.weather_hourly_average(readings)))
+
+
+def run_feature_job(
+    spark: SparkSession,
+    lines: DataFrame,
+    members: DataFrame,
+    out_path: str,
+    readings: DataFrame | None = None,
+    all_members: bool = False,
+) -> DataFrame:
     """Build the features, overwrite ``out_path`` with them and return the stored table.
 
-    Files missing time columns are counted in the log and written to ``<out_path>_skipped_files``.
+    With weather ``readings`` the table also holds the hour's weather. Files missing time columns are counted in the log and written to ``<out_path>_skipped_files``.
     """
-    build = build_features(lines, members)
+    build = build_features(lines, members, all_members)
     report_skipped_files(spark, build.skipped_files, f"{out_path}_skipped_files")
-    feature_store.write_features(build.features, out_path)
+    features = build.features if readings is None else with_weather(build.features, readings)
+    feature_store.write_features(features, out_path)
     return feature_store.scan_features(spark, out_path)
 
 
@@ -72,3 +99,9 @@ def build_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship job: build and store the hourly station demand feature table, return it."""
     lines, members = _inputs(spark, data_dir)
     return run_feature_job(spark, lines, members, f"{run_folder(spark, 'features')}/features")
+
+
+def whole_archive_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table built from every trip file of each archive, for months that come in parts."""
+    lines, members = _inputs(spark, data_dir)
+    return run_feature_job(spark, lines, members, f"{run_folder(spark, 'features')}/features", all_members=True)

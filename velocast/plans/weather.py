@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from velocast.operators import demand, weather
-from velocast.plans.features import landed_features
+from velocast.plans.features import landed_features, run_feature_job
 from velocast.sources.landing import read_landed
-from velocast.session import ensure_checkpoint_dir
+from velocast.session import ensure_checkpoint_dir, run_folder
 from velocast.sources.weather_source import read_weather_range
 
 
@@ -53,18 +53,7 @@ def weather_hourly_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with the hour's averaged weather as three more inputs, in final types.
-
-    Readings are limited to the features' date range before averaging, and each
-    station-hour gets at most one weather row.
-    """
-    ensure_checkpoint_dir(spark)
-    features = landed_features(spark, data_dir).checkpoint(eager=True)
-    lo, hi = _bounds(features)
+    """Build and store the feature table with the hour's averaged weather as three more inputs."""
+    lines, members = (read_landed(spark, data_dir, t) for t in ("trip_csv_lines", "archive_members"))
     readings = read_landed(spark, data_dir, "weather_data")
-    if lo is None:
-        readings = readings.limit(0)
-    else:
-        readings = weather.weather_between(readings, lo, hi)
-    joined = weather.join_hourly_weather(features, weather.weather_hourly_average(readings))
-    return demand.cast_feature_schema(joined)
+    return run_feature_job(spark, lines, members, f"{run_folder(spark, 'features')}/features", readings)

@@ -29,6 +29,15 @@ def select_zip_member(members: DataFrame) -> DataFrame:
     )
 
 
+def all_trip_members(members: DataFrame) -> DataFrame:
+    """Every trip file of each archive: its CSV members with ``tripdata`` in their names, else all CSV members."""
+    name = F.col("member_name")
+    is_csv = F.lower(name).endswith(".csv")
+    trip_names = F.collect_set(F.when(is_csv & F.lower(name).contains("tripdata"), name))
+    names = members.groupBy("archive_path").agg(trip_names.alias("trips"), F.collect_set(F.when(is_csv, name)).alias("all"))
+    return names.select("archive_path", F.explode(F.when(F.size("trips") > 0, F.col("trips")).otherwise(F.col("all"))).alias("member_name"))
+
+
 def _month_text(run_date: dt.date, back: int) -> str:
     year, month = run_date.year, run_date.month - back
     while month < 1:

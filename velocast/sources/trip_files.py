@@ -8,12 +8,12 @@ broadcast join, so the (large) line table is never shuffled to read a header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.functions.csv_text import split_fields, strip_bom, strip_line_end
 from velocast.operators.joins import join_checked, spread_for_cpu
-from velocast.sources.archives import select_zip_member
+from velocast.sources.archives import all_trip_members, select_zip_member
 
 FILE_KEY = ["source_path", "member_name"]
 
@@ -35,6 +35,31 @@ ROLES = {
 }
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of ``.csv`` and ``.csv.gz`` files on disk, numbered from 1 in each file.
+
+    ``path`` is a file, a folder or a pattern. A large plain file is read in blocks by
+    many tasks; a line's number is its place in the block after the lines of earlier
+    blocks. Store the result as a landed table if several jobs read it.
+    """
+    block = ["source_path", "block"]
+    rows = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("source_path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    blocks = rows.groupBy(*block).agg(F.min("row").alias("first_row"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("source_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    return join_checked(rows, blocks, block).select(
+        "source_path",
+        F.lit(None).cast("string").alias("member_name"),
+        (F.col("row") - F.col("first_row") + F.col("lines_before") + 1).alias("line_no"),
+        "line",
+    )
+
+
 def file_match(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on the file key; member_name is null for plain files."""
     return (left["source_path"] == right["source_path"]) & left["member_name"].eqNullSafe(right["member_name"])
@@ -152,17 +177,18 @@ def plain_files(lines: DataFrame, suffix: str) -> DataFrame:
     )
 
 
-def chosen_archive_files(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """Headers of the one chosen CSV member of each archive."""
-    chosen = select_zip_member(members).filter(F.col("member_name").isNotNull())
+def chosen_archive_files(lines: DataFrame, members: DataFrame, all_members: bool = False) -> DataFrame:
+    """Headers of the one chosen CSV member of each archive, or of all its trip files."""
+    chosen = all_trip_members(members) if all_members else select_zip_member(members)
+    chosen = chosen.filter(F.col("member_name").isNotNull())
     chosen = chosen.select(F.col("archive_path").alias("source_path"), "member_name")
     return read_headers(lines).join(chosen, FILE_KEY, "left_semi")
 
 
-def landed_files(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """Headers of all landed files: plain files and the chosen member of each archive."""
+def landed_files(lines: DataFrame, members: DataFrame, all_members: bool = False) -> DataFrame:
+    """Headers of all landed files: plain files and the chosen member (or all trip files) of each archive."""
     plain = read_headers(lines).filter(F.col("member_name").isNull())
-    return plain.unionByName(chosen_archive_files(lines, members))
+    return plain.unionByName(chosen_archive_files(lines, members, all_members))
 
 
 def scan_csv(lines: DataFrame) -> DataFrame:
