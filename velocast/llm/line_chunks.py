@@ -74,8 +74,13 @@ def copied_chunks(docs: DataFrame, least_words: int) -> DataFrame:
     """
     chunks = repeated_chunks(docs, least_words)
     place = F.struct("doc_id", *DOCUMENT, "first")
-    origins = chunks.groupBy("chunk_hash").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    known = chunks.join(origins, "chunk_hash").withColumn("copy", ~place.eqNullSafe(F.col("origin")))
+    origins = (
+        chunks.groupBy("chunk_hash")
+        .agg(F.min("words").alias("words"), F.min(place).alias("origin"), F.count(F.lit(1)).alias("n"))
+        .filter("n > 1")
+    )
+    # The words as a second key keep a chunk that is everywhere splittable, as for lines.
+    known = chunks.join(origins, ["chunk_hash", "words"]).withColumn("copy", ~place.eqNullSafe(F.col("origin")))
     order = Window.partitionBy(*DOCUMENT, "copy").orderBy("first")
     opens = F.coalesce(F.col("first") != F.lag("last").over(order) + 1, F.lit(True)).cast("int")
     passage = Window.partitionBy(*DOCUMENT, "copy", "passage")
