@@ -154,6 +154,32 @@ def test_near_duplicates_are_grouped(spark):
     assert near_duplicates.keep_first(documents(spark, [*texts.items(), (1, texts[1])])).count() == 3
 
 
+def test_copies_alike_only_through_their_original_are_grouped(spark):
+    # Made up for the test: each copy changes two words, which leaves 0.81 of the shingles
+    # in common with the original, but only about 0.66 with another copy.
+    original = [f"w{i}" for i in range(100)]
+    texts = {0: " ".join(original)}
+    for n in range(1, 2001):
+        words = list(original)
+        for at in random.Random(n).sample(range(100), 2):
+            words[at] = f"new{n}x{at}"
+        texts[n] = " ".join(words)
+    groups = near_duplicates.group_near_duplicates(documents(spark, texts)).collect()
+    assert [r["doc_id"] for r in groups if r["class_id"] != 0] == []
+
+
+def test_documents_left_apart_are_compared_with_all_around_them(spark):
+    # The last text repeats shingles, and no link at all is known beforehand.
+    base = prose(5, 100).split()
+    texts = [" ".join(base), " ".join([*base, "more"]), " ".join([*base, "less"]), prose(6, 100), " ".join(base * 3)]
+    coded = near_duplicates.sign_documents(documents(spark, dict(enumerate(texts))), 5).withColumn("node", F.col("doc_id").cast("string"))
+    members = coded.select(F.lit(1).cast("long").alias("bucket"), F.lit(5).alias("n"), "node", "code")
+    known = spark.createDataFrame([], "node string, root string")
+    with_text = coded.select("node", "code", "doc_id").join(documents(spark, dict(enumerate(texts))).select("doc_id", "text"), "doc_id")
+    links = near_duplicates.missed_links(members, known, with_text, 5, 0.8)
+    assert {x for link in links.collect() for x in link} == {"0", "1", "2", "4"}
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = prose(7, 300).split(), prose(8, 40).split()
     texts = pa.array([" ".join(a), " ".join(a[:250] + b)])

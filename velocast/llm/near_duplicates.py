@@ -2,8 +2,9 @@
 
 ProbMinHash signatures (exponential arrivals per shingle, stopped once no register can
 improve) are cut into bands. Documents that agree in a band meet in a bucket, where
-their signatures pick the likely links: each document's nearest ones and a spanning
-tree, never all pairs. Every picked link is verified on the full texts.
+their signatures pick the likely links: each document's nearest ones, the most central
+one and a spanning tree. Every picked link is verified on the full texts. Documents that
+these links leave apart are then compared with all that buckets connect them to.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.texts import mix, shingle_hashes, slices_by_bytes, split_words, texts_of
@@ -23,6 +24,9 @@ ROWS_PER_BAND = 5
 # Members of a bucket, or of a pivot, that are compared in the same task.
 MEMBERS_PER_TASK = 256
 NEAREST = 2
+# Texts and their bytes on each side when unconnected documents are compared with all around them.
+BLOCK_TEXTS = 1024
+BLOCK_BYTES = 4 << 20
 
 
 def weighted_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,10 +136,12 @@ def sign_documents(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def likely_links(codes: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Pairs of rows worth verifying: each row's nearest ones and a maximal spanning forest."""
+    """Pairs of rows worth verifying: each row's nearest ones, the most central row and a maximal spanning forest."""
     alike = np.stack([(codes == code).mean(axis=1) for code in codes])
     np.fill_diagonal(alike, 0)
-    links = set()
+    # Copies of one original may be less like each other than like the original.
+    centre = int(alike.sum(axis=1).argmax())
+    links = {(min(row, centre), max(row, centre)) for row in map(int, np.flatnonzero(alike[centre] >= least))}
     for row, near in enumerate(np.argsort(-alike, axis=1, kind="stable")[:, :NEAREST]):
         links |= {(min(row, int(n)), max(row, int(n))) for n in near if alike[row, n] >= least}
     # Prim's algorithm: the row most similar to the tree joins it next.
@@ -150,45 +156,72 @@ def likely_links(codes: np.ndarray, least: float) -> list[tuple[int, int]]:
     return sorted(links)
 
 
-def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
-    """Likely links (``pivot``, ``node``) between documents that share a band.
-
-    A large bucket is divided by a register on which similar documents tend to agree,
-    and again at random where that leaves too many; its first member joins every part.
-    """
+def bucket_members(nodes: DataFrame) -> DataFrame:
+    """The documents (``node``, ``code``) in each ``bucket`` of ``n`` > 1 documents that agree in a band."""
     # Most bands are nobody else's: they are sorted out by short keys, before codes come along.
     key = F.xxhash64("node").alias("key")
     banded = nodes.select(key, F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("first")).filter("n > 1")
-    shared = banded.join(buckets, "bucket")
-    members = shared.join(nodes.select(key, "node", "code"), "key")
+    buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return banded.join(buckets, "bucket").join(nodes.select(key, "node", "code"), "key").select("bucket", "n", "node", "code")
+
+
+def _codes(members: pa.StructArray) -> np.ndarray:
+    return np.frombuffer(b"".join(members.field("code").to_pylist()), np.uint8).reshape(len(members), -1)
+
+
+def _least_agreement(similarity: float) -> float:
+    # Signatures estimate the similarity with a standard error of 0.035; four of them are allowed for.
+    return similarity - 0.15
+
+
+def _central(groups: DataFrame) -> DataFrame:
+    """Of each group's ``members``, the one (``node``, ``code``) that agrees most with the others."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = []
+            for group in batch.column("members"):
+                codes = _codes(group.values)
+                # How many members have the same value in a register, summed over the registers.
+                votes = sum(np.bincount(column, minlength=256)[column] for column in codes.T)
+                chosen.append(group.values[int(np.argmax(votes))].as_py())
+            columns = [batch.column("bucket"), *(pa.array([c[k] for c in chosen], t) for k, t in (("node", pa.string()), ("code", pa.binary())))]
+            yield pa.record_batch(columns, names=["bucket", "node", "code"])
+
+    return groups.select("bucket", "members").mapInArrow(choose, "bucket long, node string, code binary")
+
+
+def candidate_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Likely links (``pivot``, ``node``) between the members of each bucket.
+
+    A large bucket is divided by a register on which similar documents tend to agree,
+    and again at random where that leaves too many; its most central member joins every part.
+    """
     register = F.expr(f"substring(code, cast(pmod(bucket, {REGISTERS}) as int) + 1, 1)")
     parts = F.ceil(F.col("n") / MEMBERS_PER_TASK)
     placed = members.withColumn("part", F.pmod(F.hash(register), parts))
     crowded = placed.filter(F.col("n") > MEMBERS_PER_TASK).groupBy("bucket", "part").agg(
         F.ceil(F.count(F.lit(1)) / MEMBERS_PER_TASK).alias("pieces")
     )
+    # With the bucket in the hash, documents parted in one bucket can meet in another.
     spread = placed.join(crowded, ["bucket", "part"], "left").withColumn(
-        "piece", F.coalesce(F.pmod(F.hash("node"), F.col("pieces")), F.lit(0))
-    )
-    groups = spread.groupBy("bucket", "part", "piece").agg(
-        F.collect_list(F.struct("node", "code")).alias("members")
+        "piece", F.coalesce(F.pmod(F.xxhash64("node", "bucket"), F.col("pieces")), F.lit(0))
     )
-    large = placed.filter((F.col("n") > MEMBERS_PER_TASK) & (F.col("key") == F.col("first")))
-    groups = groups.join(large.select("bucket", F.struct("node", "code").alias("extra")), "bucket", "left")
+    member = F.struct("node", "code")
+    groups = spread.groupBy("bucket", "part", "piece").agg(F.first("n").alias("n"), F.collect_list(member).alias("members"))
+    nominees = _central(groups.filter(F.col("n") > MEMBERS_PER_TASK)).groupBy("bucket").agg(F.collect_list(member).alias("members"))
+    groups = groups.join(_central(nominees).select("bucket", member.alias("extra")), "bucket", "left")
     everyone = F.when(F.col("extra").isNull(), F.col("members")).otherwise(
         F.array_distinct(F.concat("members", F.array("extra")))
     )
-    # Signatures estimate the similarity with a standard error of 0.035; four of them are allowed for.
-    least = similarity - 0.15
+    least = _least_agreement(similarity)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = set()
             for group in batch.column("members"):
                 nodes = group.values.field("node").to_pylist()
-                codes = np.frombuffer(b"".join(group.values.field("code").to_pylist()), np.uint8).reshape(len(nodes), -1)
-                for i, j in likely_links(codes, least):
+                for i, j in likely_links(_codes(group.values), least):
                     found.add((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])))
             pairs = sorted(found)
             yield pa.record_batch([pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1)], names=["pivot", "node"])
@@ -249,6 +282,102 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def links_within(block: pa.Table, shingle: int, similarity: float) -> list[tuple[str, str]]:
+    """Links from the rows that ask (``asks``) to similar ones of another component (``root``).
+
+    One link is enough for two components.
+    """
+    block = block.combine_chunks()
+    nodes, roots = (block.column(x).to_pylist() for x in ("node", "root"))
+    asks = block.column("asks").to_numpy()
+    codes = np.frombuffer(b"".join(block.column("code").to_pylist()), np.uint8).reshape(len(nodes), -1)
+    hashes, counts, bounds = weighted_shingles(block.column("text").combine_chunks(), shingle)
+    vocabulary, numbers = np.unique(hashes, return_inverse=True)
+    sizes = np.diff(bounds)
+    repeats = np.add.reduceat(counts, bounds[:-1]) > sizes
+    component = np.unique(roots, return_inverse=True)[1]
+    own, links = np.zeros(len(vocabulary), bool), []
+    for row in np.flatnonzero(asks):
+        span = slice(bounds[row], bounds[row + 1])
+        own[numbers[span]] = True
+        common = np.add.reduceat(own[numbers].astype(np.int64), bounds[:-1])
+        own[numbers[span]] = False
+        alike = common / (sizes + sizes[row] - common) >= similarity
+        # Only repeated shingles make the two similarities differ.
+        unsure = ~alike & (repeats | repeats[row]) & ~asks & ((codes == codes[row]).mean(axis=1) >= _least_agreement(similarity))
+        for other in (*np.flatnonzero(alike & ~asks), *np.flatnonzero(unsure)):
+            if component[other] == component[row]:
+                continue
+            there = slice(bounds[other], bounds[other + 1])
+            if alike[other] or similarity_of(hashes[span], counts[span], hashes[there], counts[there]) >= similarity:
+                links.append((nodes[row], nodes[other]))
+                component[component == component[other]] = component[row]
+    return links
+
+
+def missed_links(members: DataFrame, roots: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) between similar documents that buckets connect but ``roots`` hold apart.
+
+    Documents outside the largest component of such a crowd are compared with all of
+    the crowd, block by block; those inside it are connected already.
+    """
+    # In smaller buckets the nearest ones are all there are.
+    large = members.filter(F.col("n") > NEAREST + 1).select("bucket", "node")
+    rooted = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # A bucket connects components, and few buckets hold more than one.
+    shared = rooted.select("bucket", "root").distinct()
+    least = shared.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("last")).filter("least <> last")
+    crowds = connected(shared.join(least, "bucket").select(F.col("root").alias("a"), F.col("least").alias("b")))
+    crowded = rooted.select("node", "root").distinct().join(
+        crowds.select(F.col("node").alias("root"), F.col("root").alias("crowd")), "root"
+    )
+    found = crowded.join(texts, "node").select("crowd", "root", "node", "code", "text").checkpoint()
+    weight = F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
+    components = found.groupBy("crowd", "root").agg(F.count(F.lit(1)).alias("size"), weight.alias("weight"))
+    sizes = components.groupBy("crowd").agg(
+        F.max_by("root", F.struct("size", "root")).alias("main"),
+        F.ceil(F.sum("weight")).alias("all"),
+        F.ceil(F.sum("weight") - F.max_by("weight", F.struct("size", "root"))).alias("strays"),
+    )
+    placed = found.join(sizes, "crowd")
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.greatest(F.col(blocks), F.lit(1)))
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col(blocks), F.lit(1)) - 1))
+
+    columns = ["node", "root", "code", "text"]
+    asking = placed.filter("root <> main").select("crowd", own("strays").alias("x"), every("all").alias("y"), *columns, F.lit(1).alias("asks"))
+    asked = placed.select("crowd", every("strays").alias("x"), own("all").alias("y"), *columns, F.lit(0).alias("asks"))
+    blocks = (
+        asking.unionByName(asked)
+        .repartition("crowd", "x", "y")
+        .sortWithinPartitions("crowd", "x", "y")
+        .select(F.concat_ws(" ", "crowd", "x", "y").alias("block"), *columns, F.col("asks").cast("boolean").alias("asks"))
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            links = links_within(pa.Table.from_batches(held), shingle, similarity)
+            return pa.record_batch([pa.array([x[k] for x in links], pa.string()) for k in (0, 1)], names=["a", "b"])
+
+        held, current = [], None
+        for batch in slices_by_bytes(batches, "text"):
+            names = batch.column("block").to_numpy(zero_copy_only=False)
+            starts = [0, *(np.flatnonzero(names[1:] != names[:-1]) + 1), len(names)]
+            for start, end in zip(starts, starts[1:], strict=False):
+                if names[start] != current and held:
+                    yield linked(held)
+                    held = []
+                current = names[start]
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield linked(held)
+
+    return blocks.mapInArrow(compare, "a string, b string")
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``text_md5`` and ``first``.
 
@@ -264,12 +393,19 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float =
     sign_documents(docs, shingle).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     signed.select("node", "code", "bands").dropDuplicates(["node"]).write.parquet(f"{folder}/nodes")
-    pairs = candidate_pairs(spark.read.parquet(f"{folder}/nodes"), similarity).checkpoint()
-    concerned = pairs.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    members = bucket_members(spark.read.parquet(f"{folder}/nodes")).checkpoint()
     keyed = texts_of(docs).select(F.md5(F.col("text").cast("binary")).alias("node"), "text")
+    pairs = candidate_pairs(members, similarity).checkpoint()
+    concerned = pairs.select(F.explode(F.array("pivot", "node")).alias("node"))
+    concerned = concerned.union(members.filter(F.col("n") > NEAREST + 1).select("node")).distinct()
     keyed.join(concerned, "node").dropDuplicates(["node"]).write.parquet(f"{folder}/texts")
-    links = compare_with_pivots(pairs, spark.read.parquet(f"{folder}/texts"), shingle, similarity)
-    roots = connected(links.select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+    texts = spark.read.parquet(f"{folder}/texts")
+    links = compare_with_pivots(pairs, texts, shingle, similarity).select(F.col("pivot").alias("a"), F.col("node").alias("b")).checkpoint()
+    roots = connected(links)
+    coded = texts.join(spark.read.parquet(f"{folder}/nodes").select("node", "code"), "node")
+    missed = missed_links(members, roots, coded, shingle, similarity).checkpoint()
+    if not missed.isEmpty():
+        roots = connected(links.union(missed))
 
     grouped = signed.select("doc_id", "node").join(roots, "node", "left").select(
         "doc_id", F.col("node").alias("text_md5"), F.coalesce("root", "node").alias("root")
