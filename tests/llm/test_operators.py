@@ -267,3 +267,15 @@ def test_copies_share_a_shard_of_even_size(spark):
     for r in rows:
         homes.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
     assert sum(len(h) > 1 for h in homes.values()) <= 2
+
+
+def test_copies_stay_together_beside_a_text_with_a_third_of_the_rows(spark):
+    texts = {i: "everywhere" if i % 3 == 0 else f"copied {i % 500}" if i % 3 == 1 else f"single {i}" for i in range(6000)}
+    rows = balanced_shards.shard_documents(documents(spark, texts), shards=16).collect()
+    sizes = Counter(r["shard"] for r in rows)
+    assert len(rows) == 6000 and set(sizes.values()) == {375}
+    homes = {}
+    for r in rows:
+        homes.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert len(homes.pop("everywhere")) == 6
+    assert [t for t, h in homes.items() if len(h) > 1] == []

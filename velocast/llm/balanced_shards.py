@@ -1,99 +1,54 @@
 """Spread documents over shards of equal size while keeping linked documents together.
 
-Balanced label propagation: every document starts in a shard given by its hash and
-then moves, round by round, to the shard that holds most of the documents it is
-linked to. Moves between two shards are matched one for one, so sizes never change;
-documents without links make room for the others.
+Groups of linked documents are placed whole, the largest first, each size spread over
+the shards that have room for it. Documents without links then fill what is left, so
+that the sizes of shards never depend on the groups.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocast.operators.ordering import number_rows
 from velocast.session import ensure_checkpoint_dir
 
-MOVES = "shard int, target int, quota long"
-
 
-def matched_moves(wanted: dict[tuple[int, int], int], free: dict[int, int], shards: int) -> list[tuple[int, int, int]]:
-    """How many rows may go from one shard to another so that every shard keeps its size.
+def place_groups(sizes: dict[int, int], rooms: list[int]) -> tuple[list[tuple[int, int, int, int]], list[int]]:
+    """Choose shards for ``sizes[members]`` groups of each size, given the rows that each shard has room for.
 
-    ``wanted[a, b]`` rows of a want to go to b; ``free[a]`` rows of a may go anywhere.
-    Returns (from, to, rows), where a negative ``to`` (-1 - b) stands for free rows.
+    Returns (members, from, to, shard), where from and to count the groups of a size,
+    and the room left. Groups that fit nowhere any more are left out.
     """
-    free, moves = defaultdict(int, free), []
-    for a in range(shards):
-        for b in range(a + 1, shards):
-            there, back = wanted.get((a, b), 0), wanted.get((b, a), 0)
-            for x, y, more, less in ((a, b, there, back), (b, a, back, there)):
-                if more < less or (more == less and x > y):
-                    continue
-                spare = min(more - less, free[y])
-                free[y] -= spare
-                moves += [(x, y, less + spare), (y, x, less), (y, -1 - x, spare)]
-    return [m for m in moves if m[2] > 0]
-
-
-def _in_order(df: DataFrame, by: list[str], order: list[str], name: str) -> DataFrame:
+    free, spans = list(rooms), []
+    for members in sorted(sizes, reverse=True):
+        placed, groups = 0, sizes[members]
+        while placed < groups:
+            fitting = sorted((s for s in range(len(free)) if free[s] >= members), key=lambda s: (-free[s], s))
+            if not fitting:
+                break
+            share = max(1, (groups - placed) // len(fitting))
+            for shard in fitting:
+                count = min(share, free[shard] // members, groups - placed)
+                if count:
+                    spans.append((members, placed, placed + count, shard))
+                    free[shard] -= count * members
+                    placed += count
+    return spans, free
+
+
+def _in_order(df: DataFrame, by: list[str], order: list[Column | str], name: str) -> DataFrame:
     """Add each row's position, from 0, among the rows with equal ``by`` columns (which hold no nulls)."""
     numbered = number_rows(df, [*by, *order], "_row")
     first = numbered.groupBy(*by).agg(F.min("_row").alias("_first"))
     return numbered.join(first, by).select(*df.columns, (F.col("_row") - F.col("_first")).alias(name))
 
 
-def propagate(nodes: DataFrame, shards: int, rounds: int) -> DataFrame:
-    """Move rows (``node``, ``link``, ``shard``) towards the rows with the same ``link``; sizes of shards stay."""
-    for _ in range(rounds):
-        per_shard = nodes.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("here"))
-        favourite = per_shard.groupBy("link").agg(
-            F.sum("here").alias("members"), F.max_by("shard", F.struct("here", -F.col("shard"))).alias("target")
-        )
-        # Rows of links with one member only have no neighbours: they are free to go anywhere.
-        wishes = nodes.join(favourite, "link").withColumn("target", F.when(F.col("members") > 1, F.col("target")).otherwise(-1))
-        asked = wishes.groupBy("shard", "target").count().collect()
-        wanted = {(r["shard"], r["target"]): r["count"] for r in asked if r["target"] not in (-1, r["shard"])}
-        free = {r["shard"]: r["count"] for r in asked if r["target"] == -1}
-        moves = matched_moves(wanted, free, shards)
-        if not moves:
-            break
-        nodes = _apply_moves(wishes, moves)
-    return nodes
-
-
-def _apply_moves(wishes: DataFrame, moves: list[tuple[int, int, int]]) -> DataFrame:
-    """Give as many rows of each (shard, target) their new shard as its quota allows."""
-    spans, reached = [], defaultdict(int)
-    totals: dict[tuple[int, int], int] = defaultdict(int)
-    for a, b, n in moves:
-        totals[a, b] += n
-    for (a, b), n in sorted(totals.items()):
-        key = (a, -1 if b < 0 else b)
-        spans.append((a, key[1], reached[key], reached[key] + n, -1 - b if b < 0 else b))
-        reached[key] += n
-    quotas = wishes.sparkSession.createDataFrame(spans, "shard int, target int, from_rank long, to_rank long, moved int")
-    # Whole links move together as far as the quota reaches.
-    movers = wishes.filter(F.col("target") != F.col("shard"))
-    ranked = _in_order(movers.select("node", "link", "shard", "target"), ["shard", "target"], ["link", "node"], "rank")
-    inside = (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))
-    moved = (
-        ranked.join(F.broadcast(quotas), ["shard", "target"], "left")
-        .groupBy("node", "link", "shard")
-        .agg(F.max(F.when(inside, F.col("moved"))).alias("moved"))
-        .select("node", "link", F.coalesce("moved", "shard").alias("shard"))
-    )
-    stayed = wishes.filter(F.col("target") == F.col("shard")).select("node", "link", "shard")
-    return stayed.unionByName(moved).checkpoint()
-
-
-def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 4) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Put every document into one of ``shards`` shards whose row counts differ by one at most.
 
-    Documents with equal texts are linked and share a shard where it has room; a link
-    larger than a shard is divided into shard-sized ones first. Returns ``doc_id``,
+    Documents with equal texts are linked and share a shard as long as one has room; a
+    link larger than a shard is divided into shard-sized ones first. Returns ``doc_id``,
     ``size`` (UTF-8 bytes and 1), ``text_crc32``, ``law`` ("rows"), ``shard``, ``slot``
     (position in the shard) and ``grown_shard`` (null). A null text counts as empty;
     repeated rows and null ids are placed like any other; no rows give no rows.
@@ -112,12 +67,23 @@ def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 4) -> DataF
     total = groups.agg(F.sum("members")).first()[0] or 0
     room = max(1, total // shards)
     first = F.col("first") + F.expr(f"(node - first) div {room}") * room
-    # Dealing the rows out in the order of a hash gives every shard the same count.
-    dealt = number_rows(
-        numbered.join(groups, same_text).select("node", first.alias("link")), [F.xxhash64("node"), "node"], "place"
-    )
-    start = dealt.select("node", "link", ((F.col("place") - 1) % shards).cast("int").alias("shard")).checkpoint()
-    placed = numbered.join(propagate(start, shards, rounds).select("node", "shard"), "node")
+    members = F.least(F.lit(room), F.col("first") + F.col("members") - first)
+    linked = numbered.join(groups, same_text).select("node", first.alias("link"), members.alias("members")).checkpoint()
+    links = linked.filter("members > 1 and node = link").select("link", "members")
+    sizes = {r["members"]: r["count"] for r in links.groupBy("members").count().collect()}
+    spans, free = place_groups(sizes, [total // shards + (s < total % shards) for s in range(shards)])
+    chosen = docs.sparkSession.createDataFrame(spans, "members long, from_rank long, to_rank long, shard int")
+    inside = (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))
+    ranked = _in_order(links, ["members"], [F.xxhash64("link"), "link"], "rank")
+    homes = ranked.join(F.broadcast(chosen), "members").filter(inside).select("link", "shard")
+    housed = linked.join(homes, "link", "left").checkpoint()
+    # Groups without a home come first and in one piece, so that few shards divide them.
+    alone = F.col("members") == 1
+    order = [alone, F.when(~alone, F.col("link")), F.xxhash64("node"), "node"]
+    loose = number_rows(housed.filter("shard is null").select("node", "link", "members"), order, "place")
+    filled = F.array(*(F.lit(sum(free[: s + 1])).cast("long") for s in range(shards)))
+    dealt = loose.select("node", F.size(F.filter(filled, lambda end: end < F.col("place"))).alias("shard"))
+    placed = numbered.join(housed.filter("shard is not null").select("node", "shard").unionByName(dealt), "node")
     slots = _in_order(placed, ["shard"], ["node"], "slot")
     return slots.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
