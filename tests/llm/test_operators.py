@@ -256,6 +256,15 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest(table.limit(0)).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    vectors = np.random.default_rng(8).normal(size=(300, 24))
+    vectors[1] = vectors[0] + 0.01
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1, vectors[1].tolist())] * 5
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = [r["vec_id"] for r in vector_search.nearest(table, every=1000).orderBy("rank").collect()]
+    assert got[0] == 1 and len(got) == len(set(got)) == 5
+
+
 def test_copies_share_a_shard_of_even_size(spark):
     texts = {i: prose(i % 40 if i < 200 else i, 10) for i in range(1003)}
     rows = balanced_shards.shard_documents(documents(spark, texts), shards=8).collect()

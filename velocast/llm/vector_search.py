@@ -117,7 +117,8 @@ def nearest(vectors: DataFrame, neighbours: int = 5, every: int = 50) -> DataFra
 
     queries = usable.filter(F.col("vec_id") % every == 0)
     found = _search(usable, queries, rotations, radius, neighbours, schema).checkpoint()
-    full = found.groupBy("query_id").count().filter(F.col("count") >= neighbours)
+    # Blocks may each have found a copy of the same row.
+    full = found.groupBy("query_id").agg(F.countDistinct("vec_id").alias("count")).filter(F.col("count") >= neighbours)
     rest = queries.join(full, F.col("vec_id") == F.col("query_id"), "left_anti")
     again = _search(usable, rest, rotations, rotations.shape[1], neighbours, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -134,6 +135,15 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _unrepeated(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Positions of the rows without those that repeat an earlier id and vector."""
+    if len(np.unique(ids)) == len(ids):
+        return np.arange(len(ids))
+    # Adding zero turns -0.0 into 0.0, so that equal vectors have equal bytes.
+    whole = np.column_stack([ids.astype(np.int64), (vectors + 0.0).view(np.int64)])
+    return np.sort(np.unique(whole, axis=0, return_index=True)[1])
+
+
 def _search(rows: DataFrame, queries: DataFrame, rotations: np.ndarray, radius: int, neighbours: int, schema: str) -> DataFrame:
     """The best rows of each block of ``rows`` for each query."""
     passes = queries.count() // QUERIES_PER_PASS + 1
@@ -157,6 +167,9 @@ def _searcher(held, rotations: np.ndarray, radius: int, neighbours: int):
             if not batch.num_rows:
                 continue
             own, rows = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector"))
+            # Copies of a near row must not take the places of other neighbours.
+            kept = _unrepeated(own, rows)
+            own, rows = own[kept], rows[kept]
             sizes = np.linalg.norm(rows, axis=1)
             for start in range(0, len(ids), 256):
                 query, row = search_block(vectors[start : start + 256], rows, rotations, radius)
