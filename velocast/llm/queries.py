@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from velocast.llm import (
     balanced_shards,
+    cap_filters,
     credential_links,
     line_chunks,
     near_duplicates,
     ngram_model,
+    periodic_runs,
     quality_resampling,
     sequence_packing,
     tile_overlap,
+    token_alignment,
     token_counts,
     vector_search,
 )
@@ -86,3 +89,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return vector_search.nearest(read_table(spark, data_dir, "embeddings"), neighbours=5, every=50)
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common the links between their ids are."""
+    documents = read_table(spark, data_dir, "documents")
+    return token_alignment.weigh_links(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of near copies of the same label (cosine 0.93) and their component."""
+    return cap_filters.link_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs of words in number, the most repeated one, and digests of all and of the text without them.
+
+    Of runs with equal exponents the first counts, then the shorter period. Without a run
+    ``start``, ``length``, ``period`` and ``exponent_milli`` are null.
+    """
+    by_exponent = F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r.alias("run")))
+    written = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.array_max(by_exponent)["run"]
+    return periodic_runs.collapse_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(best[c].alias(c) for c in ("start", "length", "period")),
+        F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
