@@ -10,6 +10,9 @@ from velocast.plans.oracles import oracle_statements
 
 QUERIES = {
     "build_features": features.build_features_job,
+    "full_month_features": features.full_month_features,
+    "station_crosswalk": trip_files.station_crosswalk,
+    "empty_station_hours": snapshots.empty_station_hours,
     "resolve_headers": trip_files.resolve_headers,
     "parse_trip_times": trip_files.parse_trip_times,
     "start_station_key": trip_files.start_station_key,
@@ -91,6 +94,9 @@ SMALL_SCALE = [
     "flatten_station_status",
     "latest_station_status",
     "request_history_features",
+    "full_month_features",
+    "station_crosswalk",
+    "empty_station_hours",
 ]
 CASES = [(name, "odd") for name in QUERIES] + [(name, "sf0.001") for name in SMALL_SCALE]
 

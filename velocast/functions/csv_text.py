@@ -51,4 +51,4 @@ def station_text(value: Column) -> Column:
 
 def is_decimal_text(value: Column) -> Column:
     """True when the text is a plain decimal number such as 600, -3 or 12.5."""
-    return value.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$")
+    return value.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z")

@@ -19,14 +19,14 @@ MICROS_PER_DAY = 86_400_000_000
 
 # Trip file layouts: yyyy-MM-dd HH:mm:ss with an optional 1-6 digit fraction, and
 # M/d/yyyy H:mm:ss or M/d/yyyy H:mm.
-_ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-_US_SLASH = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}(:\d{2})?$"
+_ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+_US_SLASH = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}(:\d{2})?\z"
 
 # Request layout: yyyy-MM-dd, optionally T or one space and HH:mm, HH:mm:ss or
 # HH:mm:ss.f (1-6 digits), then optionally Z or a +HH:MM / -HH:MM offset.
 _REQUEST = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,6})?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?$"
+    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d{1,6})?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
 
 

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from velocast.operators import demand, normalize, weather
 from velocast.sources import feature_store
 from velocast.sources.landing import read_landed
-from velocast.sources.trip_files import landed_files
+from velocast.sources.archives import select_zip_member
+from velocast.sources.compressed_files import list_archive_members, read_archive_lines
+from velocast.sources.trip_files import full_month_files, landed_files, read_headers, read_trip_files
 from velocast.session import ensure_checkpoint_dir, run_folder
 
 log = logging.getLogger(__name__)
@@ -36,18 +38,23 @@ def build_features(lines: DataFrame, members: DataFrame, all_members: bool = Fal
 
     One chosen member of each archive is read, or all its trip files with ``all_members``.
     """
-    headers = normalize.materialized_headers(landed_files(lines, members, all_members))
+    return features_of_files(lines, landed_files(lines, members, all_members))
+
+
+def features_of_files(lines: DataFrame, headers: DataFrame) -> FeatureBuild:
+    """Hourly station features from the files in ``headers``."""
+    headers = normalize.materialized_headers(headers)
     hourly = normalize.hourly_demand_one_pass(lines, headers)
     features = demand.cast_feature_schema(demand.row_lags(demand.calendar_features(hourly)))
     return FeatureBuild(features, normalize.missing_time_columns(headers))
 
 
-def report_skipped_files(spark: SparkSession, skipped: DataFrame, path: str) -> int:
+def report_skipped_files(spark: SparkSession, skipped: DataFrame, path: str, what: str = "files without time columns") -> int:
     """Store the report of files that could not be read, log their number and return it."""
     skipped.write.mode("overwrite").parquet(path)
     count = spark.read.parquet(path).count()
     if count:
-        log.warning("skipped %d files without time columns, listed in %s", count, path)
+        log.warning("skipped %d %s, listed in %s", count, what, path)
     return count
 
 
@@ -79,13 +86,40 @@ def run_feature_job(
 
     With weather ``readings`` the table also holds the hour's weather. Files missing time columns are counted in the log and written to ``<out_path>_skipped_files``.
     """
-    build = build_features(lines, members, all_members)
+    return store_build(spark, build_features(lines, members, all_members), out_path, readings)
+
+
+def store_build(spark: SparkSession, build: FeatureBuild, out_path: str, readings: DataFrame | None = None) -> DataFrame:
+    """Write the features to ``out_path``, report the files that couldn't be read, and return the stored table."""
     report_skipped_files(spark, build.skipped_files, f"{out_path}_skipped_files")
     features = build.features if readings is None else with_weather(build.features, readings)
     feature_store.write_features(features, out_path)
     return feature_store.scan_features(spark, out_path)
 
 
+def run_archive_job(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
+    """Build and store the feature table from a folder of ZIP archives, one chosen trip file of each.
+
+    The chosen members are inflated once and kept as lines beside the table, in
+    ``<out_path>_lines``. Archives without a CSV member are listed in ``<out_path>_skipped_archives``.
+    """
+    chosen = select_zip_member(list_archive_members(spark, folder))
+    chosen.write.mode("overwrite").parquet(f"{out_path}_chosen")
+    chosen = spark.read.parquet(f"{out_path}_chosen")
+    skipped = chosen.filter("error is not null").select("archive_path", "error")
+    report_skipped_files(spark, skipped, f"{out_path}_skipped_archives", "archives without a CSV member")
+    read_archive_lines(chosen).write.mode("overwrite").parquet(f"{out_path}_lines")
+    lines = spark.read.parquet(f"{out_path}_lines")
+    return store_build(spark, features_of_files(lines, read_headers(lines)), out_path)
+
+
+def run_file_job(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
+    """Build and store the feature table from a folder of plain and gzipped trip files."""
+    read_trip_files(spark, folder).write.mode("overwrite").parquet(f"{out_path}_lines")
+    lines = spark.read.parquet(f"{out_path}_lines")
+    return store_build(spark, features_of_files(lines, read_headers(lines)), out_path)
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_landed(spark, data_dir, "trip_csv_lines"), read_landed(spark, data_dir, "archive_members")
 
@@ -105,3 +139,10 @@ def whole_archive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table built from every trip file of each archive, for months that come in parts."""
     lines, members = _inputs(spark, data_dir)
     return run_feature_job(spark, lines, members, f"{run_folder(spark, 'features')}/features", all_members=True)
+
+
+def full_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table built from all plain files and every CSV file of each archive."""
+    lines = read_landed(spark, data_dir, "trip_csv_lines")
+    build = features_of_files(lines, full_month_files(lines))
+    return store_build(spark, build, f"{run_folder(spark, 'features')}/features")

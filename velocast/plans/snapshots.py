@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocast.operators import quality
+from velocast.operators import monitoring, quality, rollups
 from velocast.operators import snapshots as ops
 from velocast.sources import snapshot_store
 from velocast.sources.landing import read_landed
@@ -71,3 +71,9 @@ def latest_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_availability_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean bikes and docks available per station, from the stored snapshots."""
     return ops.snapshot_availability_hourly(_stored(spark, data_dir))
+
+
+def empty_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a station was seen without bikes, with its trips beside the usual ones."""
+    history = rollups.hourly_station_stats(quality.valid_trips(read_landed(spark, data_dir, "trips_raw")))
+    return monitoring.empty_station_hours(ops.flatten_station_status(_stored(spark, data_dir)), history)

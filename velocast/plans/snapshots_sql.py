@@ -1,5 +1,7 @@
 """DuckDB statements of the snapshot queries."""
 
+from velocast.plans.trips_sql import CHECKED
+
 STORED = """
 WITH stored AS (
   SELECT ts, json_doc FROM station_status_raw WHERE json_doc IS NOT NULL AND json_valid(json_doc)
@@ -16,6 +18,25 @@ flat AS (
 """
 
 STATEMENTS = {
+    "empty_station_hours": STORED.rstrip()
+    + ", "
+    + CHECKED.strip().removeprefix("WITH ")
+    + """, empty AS (
+  SELECT DISTINCT station_id, to_timestamp(floor(epoch_us(snapshot_ts) / 3600000000.0) * 3600) AS hour_ts
+  FROM flat WHERE num_bikes_available = 0
+),
+counts AS (SELECT CAST(start_station_id AS VARCHAR) AS station_id, epoch_us(hour_ts) AS at, trips FROM hourly),
+usual AS (
+  SELECT e.station_id, e.hour_ts, avg(c.trips) AS usual_trips
+  FROM empty e, unnest([1, 2, 3, 4]) AS w(weeks), counts c
+  WHERE c.station_id = e.station_id AND c.at = epoch_us(e.hour_ts) - weeks * 604800000000
+    AND (c.station_id, c.at) NOT IN (SELECT (station_id, epoch_us(hour_ts)) FROM empty WHERE station_id IS NOT NULL)
+  GROUP BY ALL
+)
+SELECT e.station_id, e.hour_ts, CAST(coalesce(c.trips, 0) AS BIGINT) AS trips, u.usual_trips
+FROM empty e
+LEFT JOIN counts c ON c.station_id = e.station_id AND c.at = epoch_us(e.hour_ts)
+LEFT JOIN usual u ON u.station_id = e.station_id AND u.hour_ts = e.hour_ts""",
     "append_snapshots": STORED + "SELECT * FROM stored",
     "ingest_station_snapshots": STORED
     + "SELECT ts, json_doc, strftime(ts AT TIME ZONE 'UTC', '%Y-%m') AS month FROM stored",

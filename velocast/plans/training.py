@@ -15,11 +15,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velocast.operators import demand, weather
 from velocast.operators import training as T
+from velocast.operators.joins import join_checked
 from velocast.plans.features import landed_features, run_feature_job
 from velocast.sources import feature_store, run_history
 from velocast.sources.landing import read_landed
-from velocast.session import run_folder
+from velocast.schemas import WEATHER_MEASURES
+from velocast.session import ensure_checkpoint_dir, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -243,3 +246,78 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse")
     )
     return T.cv_summary(folds)
+
+
+def backtest_months(features: DataFrame, settings: T.ForestSettings = T.ForestSettings()) -> DataFrame:
+    """Train on each month, forecast the one after it, and compare with the same hour of the week before.
+
+    The forest doesn't get the mean ride length, which is known only once an hour is over.
+    Where there was no hour a week before, the stand-in is the training month's mean. One
+    row per month whose month before has rows too; no row of a month reaches its own training.
+    """
+    spark = features.sparkSession
+    ensure_checkpoint_dir(spark)
+    lagged = demand.calendar_lags(features, {"week_before": 168})
+    rows = T.training_columns(features).join(lagged.select("start_station_id", "ds", "hour", "week_before"), ["start_station_id", "ds", "hour"])
+    rows = rows.withColumn("month", F.trunc(F.to_date("ds"), "month")).checkpoint()
+    inputs = [c for c in T.model_inputs(features.columns) if c != "avg_duration_min"]
+    months = {r["month"] for r in rows.select("month").distinct().collect()}
+    results = []
+    for month in sorted(months):
+        before = (month - dt.timedelta(days=1)).replace(day=1)
+        if before not in months:
+            continue
+        train, test = (rows.filter(F.col("month") == F.lit(m)) for m in (before, month))
+        facts = train.agg(F.count(F.lit(1)), F.avg("label")).first()
+        model = T.fit_model(train, T.fit_scaler(train, inputs), settings)
+        scored = model.transform(test).withColumn("naive", F.coalesce(F.col("week_before").cast("double"), F.lit(facts[1]))).checkpoint()
+        own, naive = (T.regression_metrics(scored, prediction=c).first() for c in ("prediction", "naive"))
+        results.append((f"{month:%Y-%m}", facts[0], own["n_rows"], own["rmse"], own["mae"], naive["rmse"]))
+    return spark.createDataFrame(results, "month STRING, n_train BIGINT, n_test BIGINT, rmse DOUBLE, mae DOUBLE, naive_rmse DOUBLE")
+
+
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each month's model would have forecast the following month."""
+    return backtest_months(landed_features(spark, data_dir))
+
+
+def compare_weather(
+    spark: SparkSession, features_path: str, ws: Workspace, readings: DataFrame, settings: T.ForestSettings = T.ForestSettings()
+) -> DataFrame:
+    """Train with and without weather on the same rows of a stored feature table that has it.
+
+    Both models are saved and both runs' metrics appended to the run history. Returns one
+    row for each set of inputs, ``base`` and ``weather``.
+    """
+    features = feature_store.scan_features(spark, features_path)
+    holdout = prepare_holdout(features)
+    hours = weather.weather_hourly_average(readings).select(F.col("ds").alias("day"), F.col("hour").alias("reading_hour"))
+    known = (F.to_date("ds") == F.col("day")) & (F.col("hour") == F.col("reading_hour"))
+    with_readings = join_checked(features, hours, known, "left_semi").count()
+    results = []
+    for name in ("base", "weather"):
+        stats = {c: s for c, s in holdout.stats.items() if name == "weather" or c not in WEATHER_MEASURES}
+        model = T.fit_model(holdout.train, stats, settings)
+        m = T.regression_metrics(model.transform(holdout.test)).first()
+        importance = dict(T.feature_importance(model))
+        run_id = new_run_id()
+        uri = f"{ws.runs}/run-{run_id}/model"
+        model.write().overwrite().save(uri)
+        trained_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
+        metrics = {k: m[k] for k in ("rmse", "mae", "r2")} | {"feature_importance": importance, "feature_set": name, "timestamp": trained_at}
+        run_history.append_run(spark, ws.history, run_id, uri, metrics)
+        results.append((name, len(stats), holdout.train.count(), m["n_rows"], with_readings, m["rmse"], m["mae"], m["r2"], importance))
+    holdout.frame.unpersist()
+    return spark.createDataFrame(
+        results,
+        "feature_set STRING, n_inputs INT, n_train BIGINT, n_test BIGINT, n_with_weather BIGINT, rmse DOUBLE, mae DOUBLE, r2 DOUBLE, "
+        "feature_importance MAP<STRING, DOUBLE>",
+    )
+
+
+def compare_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feature table with the hour's weather, and tell whether weather improves the demand model."""
+    ws = workspace(spark)
+    lines, members, readings = (read_landed(spark, data_dir, t) for t in ("trip_csv_lines", "archive_members", "weather_data"))
+    run_feature_job(spark, lines, members, ws.features, readings)
+    return compare_weather(spark, ws.features, ws, readings)

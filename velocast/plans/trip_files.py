@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.operators import demand, normalize
+from velocast.operators import demand, normalize, stations
 from velocast.plans.features import landed_features, report_skipped_files
 from velocast.sources import archives, trip_files
 from velocast.sources.feature_store import scan_features as read_feature_table
@@ -174,3 +174,8 @@ def distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.dataset_profile(landed_features(spark, data_dir))
+
+
+def station_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys under which trip files of different layouts know the same station."""
+    return stations.station_crosswalk(stations.station_places(_lines(spark, data_dir)))

@@ -146,7 +146,41 @@ features AS (
 
 LINE_KEY = "source_path, member_name, line_no"
 
+# The rows of all plain files and of every CSV file of each archive, instead of one member each.
+ALL_CSV_FILES = TRIP_LINES.replace(
+    "OR EXISTS (SELECT 1 FROM chosen m WHERE m.source_path = c.source_path AND m.member_name = c.member_name)",
+    "OR (lower(c.member_name) LIKE '%.csv' AND NOT regexp_matches(c.member_name, '(^|/)__MACOSX/'))",
+)
+
 STATEMENTS = {
+    "full_month_features": ALL_CSV_FILES + "SELECT * FROM features",
+    "station_crosswalk": TRIP_LINES.replace("WITH raw", "WITH RECURSIVE raw")
+    + r""", coordinates AS (
+  SELECT fields, start_id_pos, start_name_pos, list_transform(header, lambda h: lower(h)) AS names,
+         CASE WHEN list_contains(names, 'start_lat') AND list_contains(names, 'start_lng')
+              THEN [list_position(names, 'start_lat'), list_position(names, 'start_lng')]
+              WHEN list_contains(names, 'start station latitude') AND list_contains(names, 'start station longitude')
+              THEN [list_position(names, 'start station latitude'), list_position(names, 'start station longitude')] END AS place
+  FROM kept WHERE start_id_pos IS NOT NULL AND start_name_pos IS NOT NULL
+),
+named AS (
+  SELECT fields[start_id_pos] AS station_key, fields[start_name_pos] AS name, fields[place[1]] AS lat, fields[place[2]] AS lng
+  FROM coordinates WHERE place IS NOT NULL
+),
+places AS (
+  SELECT DISTINCT station_key, name, trunc(CAST(lat AS DECIMAL(30, 12)) * 1000) AS lat, trunc(CAST(lng AS DECIMAL(30, 12)) * 1000) AS lng
+  FROM named
+  WHERE station_key NOT IN ('NA', 'N/A', 'NULL', 'NaN') AND name IS NOT NULL
+    AND regexp_full_match(lat, '[+-]?(\d+\.?\d*|\.\d+)') AND regexp_full_match(lng, '[+-]?(\d+\.?\d*|\.\d+)')
+),
+reached AS (
+  SELECT station_key, station_key AS other FROM places
+  UNION
+  SELECT r.station_key, q.station_key
+  FROM reached r JOIN places p ON p.station_key = r.other JOIN places q ON (q.name, q.lat, q.lng) = (p.name, p.lat, p.lng)
+),
+stations AS (SELECT station_key, min(other) AS station_id FROM reached GROUP BY station_key)
+SELECT station_key, station_id, count(*) OVER (PARTITION BY station_id) AS n_keys FROM stations""",
     "resolve_headers": TRIP_LINES
     + """SELECT source_path, member_name, header[start_pos] AS start_col, header[end_pos] AS end_col,
        header[start_id_pos] AS start_id_col, header[end_id_pos] AS end_id_col,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Landed archive names: SYSTEM-yyyyMM-tripdata.zip or SYSTEM-yyyyMM-tripdata.csv.zip.
-ARCHIVE_NAME = r"^(.+)-(\d{6})-tripdata\.(csv\.)?zip$"
+ARCHIVE_NAME = r"^(.+)-(\d{6})-tripdata\.(csv\.)?zip\z"
 
 
 def select_zip_member(members: DataFrame) -> DataFrame:
@@ -29,10 +29,15 @@ def select_zip_member(members: DataFrame) -> DataFrame:
     )
 
 
+def is_csv_file(name: Column) -> Column:
+    """Whether a member is a CSV file of its own, not one that macOS adds beside it."""
+    return F.lower(name).endswith(".csv") & ~name.rlike("(^|/)__MACOSX/")
+
+
 def all_trip_members(members: DataFrame) -> DataFrame:
-    """Every trip file of each archive: its CSV members with ``tripdata`` in their names, else all CSV members."""
+    """Every trip file of each archive: its CSV files with ``tripdata`` in their names, else all CSV files."""
     name = F.col("member_name")
-    is_csv = F.lower(name).endswith(".csv")
+    is_csv = is_csv_file(name)
     trip_names = F.collect_set(F.when(is_csv & F.lower(name).contains("tripdata"), name))
     names = members.groupBy("archive_path").agg(trip_names.alias("trips"), F.collect_set(F.when(is_csv, name)).alias("all"))
     return names.select("archive_path", F.explode(F.when(F.size("trips") > 0, F.col("trips")).otherwise(F.col("all"))).alias("member_name"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from velocast.functions.csv_text import split_fields, strip_bom, strip_line_end
 from velocast.operators.joins import join_checked, spread_for_cpu
-from velocast.sources.archives import all_trip_members, select_zip_member
+from velocast.sources.archives import all_trip_members, is_csv_file, select_zip_member
+from velocast.sources.compressed_files import list_files, read_gzip_lines
 
 FILE_KEY = ["source_path", "member_name"]
 
@@ -35,10 +36,10 @@ ROLES = {
 }
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The lines of ``.csv`` and ``.csv.gz`` files on disk, numbered from 1 in each file.
 
-    ``path`` is a file, a folder or a pattern. A large plain file is read in blocks by
+    ``path`` is a file, a folder, a pattern or a list of files. A large plain file is read in blocks by
     many tasks; a line's number is its place in the block after the lines of earlier
     blocks. Store the result as a landed table if several jobs read it.
     """
@@ -60,6 +61,18 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all trip files in a folder: gzipped if the name ends in ``.gz`` (in any case), else plain CSV.
+
+    Plain files are read in blocks by many tasks, gzipped ones by one task each.
+    """
+    files = list_files(spark, folder)
+    zipped = F.lower("path").endswith(".gz")
+    plain = [r["path"] for r in files.filter(~zipped).select("path").collect()]
+    lines = read_gzip_lines(files.filter(zipped))
+    return lines.unionByName(read_csv_lines(spark, plain)) if plain else lines
+
+
 def file_match(left: DataFrame, right: DataFrame) -> Column:
     """Join condition on the file key; member_name is null for plain files."""
     return (left["source_path"] == right["source_path"]) & left["member_name"].eqNullSafe(right["member_name"])
@@ -76,7 +89,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     return first_lines.groupBy(*FILE_KEY).agg(F.first("header").alias("header"))
 
 
-def _last_position(lower_header: Column, alias: str) -> Column:
+def header_position(lower_header: Column, alias: str) -> Column:
     """1-based position of the last header name equal to ``alias`` ignoring case, or null."""
     pos = F.array_position(F.reverse(lower_header), F.lit(alias.lower()))
     return F.when(pos > 0, (F.size(lower_header) + 1 - pos).cast("int"))
@@ -94,9 +107,9 @@ def resolve_headers(headers: DataFrame) -> DataFrame:
     lower_header = F.transform(F.col("header"), lambda h: F.lower(h))
     out = headers
     for role, aliases in ROLES.items():
-        out = out.withColumn(f"{role}_pos", F.coalesce(*[_last_position(lower_header, a) for a in aliases]))
+        out = out.withColumn(f"{role}_pos", F.coalesce(*[header_position(lower_header, a) for a in aliases]))
     start_alias = F.coalesce(
-        *[F.when(_last_position(lower_header, a).isNotNull(), F.lit(a)) for a in START_TIME_ALIASES]
+        *[F.when(header_position(lower_header, a).isNotNull(), F.lit(a)) for a in START_TIME_ALIASES]
     )
     out = out.withColumn("start_alias", start_alias)
     for role in ROLES:
@@ -191,6 +204,11 @@ def landed_files(lines: DataFrame, members: DataFrame, all_members: bool = False
     return plain.unionByName(chosen_archive_files(lines, members, all_members))
 
 
+def full_month_files(lines: DataFrame) -> DataFrame:
+    """Headers of all plain files and of every CSV file of each archive."""
+    return read_headers(lines).filter(F.col("member_name").isNull() | is_csv_file(F.col("member_name")))
+
+
 def scan_csv(lines: DataFrame) -> DataFrame:
     """Plain ``.csv`` files (outside archives) as header-named fields."""
     return scan_files(lines, plain_files(lines, ".csv")).drop("member_name")
