@@ -1,9 +1,11 @@
 """Remove passages that repeat across documents, found as content-defined chunks of lines.
 
-Lines are grouped into chunks whose borders depend on the lines alone: a rolling hash
-over neighbouring line hashes, long lines, and places where a line occurs in the corpus
-more or less often than the line before it. A passage therefore gets the same chunks
-wherever it stands. Copies of a chunk are compared byte by byte, and the first one stays.
+A rolling hash over two neighbouring lines marks every place where one line follows
+another. Marks that occur once in the corpus end a passage; those that recur form runs,
+which are cut into chunks where the hash itself says so or where the next mark is more or
+less common. All of that depends on the lines alone, so a passage gets the same chunks
+wherever it stands and whatever stands before it. Copies of a chunk are compared byte by
+byte, and the first one stays.
 """
 
 from __future__ import annotations
@@ -15,16 +17,15 @@ from velocast.session import run_folder
 
 # One border in so many lines comes from the rolling hash.
 LINES_PER_CHUNK = 8
-# Borders by line counts already cut at the ends of most passages; the words of
-# neighbouring copied chunks count together.
+# The words of neighbouring copied chunks count together.
 LEAST_WORDS = 50
 
 DOCUMENT = ["key", "check"]
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Add two hashes that name a document by its id and text."""
-    return docs.withColumns({"key": F.xxhash64("doc_id", "text"), "check": F.hash("text", "doc_id")})
+def _named(docs: DataFrame) -> DataFrame:
+    """Each document's id, text and two hashes of both that name it."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), F.hash("text", "doc_id").alias("check"))
 
 
 def _line_facts(line: Column) -> Column:
@@ -32,34 +33,49 @@ def _line_facts(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("line"), (blanks + 1).alias("words"))
 
 
+def _marks(lines: Column, least_words: int) -> Column:
+    """For each line from the second on the hash of it and the one before; a line of ``least_words`` is marked alone."""
+
+    def mark(this: Column, at: Column) -> Column:
+        before = F.get(lines, at - 1)
+        long = this["words"] >= least_words
+        pair = F.when((at > 0) & (before["words"] < least_words), F.xxhash64(before["line"], this["line"]))
+        return F.struct(
+            F.when(long, this["line"]).otherwise(pair).alias("mark"),
+            at.alias("at"),
+            this["words"].alias("words"),
+            F.when(~long, before["words"]).alias("words_before"),
+        )
+
+    return F.filter(F.transform(lines, mark), lambda m: m["mark"].isNotNull())
+
+
 def repeated_chunks(docs: DataFrame, least_words: int) -> DataFrame:
-    """Chunks made of lines that occur more than once, with their place (lines from 0), words and hash."""
-    hashed = docs.select("doc_id", *DOCUMENT, F.transform(F.split("text", "\n", -1), _line_facts).alias("lines"))
+    """Chunks of marks that occur more than once.
+
+    ``first`` and ``last`` are the lines they cover (from 0). Chunks of one run share the
+    line between them; it belongs to the earlier one, so the later one's own lines start
+    at ``own_first``. ``words`` counts a chunk's own lines.
+    """
+    lines = docs.select("doc_id", *DOCUMENT, F.transform(F.split("text", "\n", -1), _line_facts).alias("lines"))
+    marks = lines.select("doc_id", *DOCUMENT, F.explode(_marks(F.col("lines"), least_words)).alias("m")).select("doc_id", *DOCUMENT, "m.*")
+    often = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
     # Whole repeated rows are one document here.
-    lines = hashed.dropDuplicates(DOCUMENT).select("doc_id", *DOCUMENT, F.posexplode("lines").alias("at", "l"))
-    lines = lines.select("doc_id", *DOCUMENT, "at", "l.line", "l.words")
-    often = lines.groupBy("line").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    counted = lines.join(often, "line", "left")
+    found = marks.join(often, "mark").dropDuplicates([*DOCUMENT, "at"])
     order = Window.partitionBy(*DOCUMENT).orderBy("at")
-    last_line, last_words, last_times = (F.lag(c).over(order) for c in ("line", "words", "times"))
-    border = (
-        ~F.col("times").eqNullSafe(last_times)
-        | (F.col("words") >= least_words)
-        | (last_words >= least_words)
-        | (F.pmod(F.xxhash64(last_line, "line"), F.lit(LINES_PER_CHUNK)) == 0)
-    )
+    alone = F.col("words_before").isNull()
+    follows = F.coalesce((F.lag("at").over(order) == F.col("at") - 1) & ~alone & ~F.lag(alone).over(order), F.lit(False))
+    border = ~follows | (F.col("times") != F.lag("times").over(order)) | (F.pmod("mark", F.lit(LINES_PER_CHUNK)) == 0)
     return (
-        counted.withColumn("border", F.coalesce(border, F.lit(True)).cast("int"))
+        found.withColumns({"alone": alone, "follows": follows, "border": border.cast("int")})
         .withColumn("chunk", F.sum("border").over(order))
-        .filter("times > 1")
         .groupBy("doc_id", *DOCUMENT, "chunk")
         .agg(
-            F.min("at").alias("first"),
+            F.min(F.when(F.col("alone"), F.col("at")).otherwise(F.col("at") - 1)).alias("first"),
+            F.min(F.when(F.col("alone") | F.col("follows"), F.col("at")).otherwise(F.col("at") - 1)).alias("own_first"),
             F.max("at").alias("last"),
-            F.sum("words").alias("words"),
-            F.xxhash64(F.transform(F.array_sort(F.collect_list(F.struct("at", "line"))), lambda x: x["line"])).alias(
-                "chunk_hash"
-            ),
+            F.sum(F.col("words") + F.when(F.col("alone") | F.col("follows"), 0).otherwise(F.col("words_before"))).alias("words"),
+            F.xxhash64(F.transform(F.array_sort(F.collect_list(F.struct("at", "mark"))), lambda x: x["mark"])).alias("chunk_hash"),
         )
     )
 
@@ -75,14 +91,14 @@ def copied_chunks(docs: DataFrame, least_words: int) -> DataFrame:
     origins = chunks.groupBy("chunk_hash").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     known = chunks.join(origins, "chunk_hash").withColumn("copy", ~place.eqNullSafe(F.col("origin")))
     order = Window.partitionBy(*DOCUMENT, "copy").orderBy("first")
-    opens = F.coalesce(F.col("first") != F.lag("last").over(order) + 1, F.lit(True)).cast("int")
+    opens = F.coalesce(F.col("own_first") != F.lag("last").over(order) + 1, F.lit(True)).cast("int")
     passage = Window.partitionBy(*DOCUMENT, "copy", "passage")
     return (
         known.withColumn("opens", opens)
         .withColumn("passage", F.sum("opens").over(order))
         .withColumn("passage_words", F.sum("words").over(passage))
         .filter(~F.col("copy") | (F.col("passage_words") >= least_words))
-        .select(*DOCUMENT, "first", "last", "chunk_hash", "copy")
+        .select(*DOCUMENT, "first", "own_first", "last", "chunk_hash", "copy")
     )
 
 
@@ -103,9 +119,9 @@ def _same_bytes(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     )
 
 
-def _without(removed: Column) -> Column:
+def _without(text: Column, removed: Column) -> Column:
     """The text without the given ranges of lines, which are in order and don't overlap."""
-    lines = F.split("text", "\n", -1)
+    lines = F.split(text, "\n", -1)
     ends = F.concat(F.transform(removed, lambda r: r["first"]), F.array(F.size(lines)))
     starts = F.concat(F.array(F.lit(0)), F.transform(removed, lambda r: r["last"] + 1))
     kept = F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda k: F.slice(lines, k["start"] + 1, k["end"] - k["start"]))
@@ -120,17 +136,19 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     they are. Rows repeated whole are one document and all keep the same text. Short
     lines that recur alone, such as licence lines, stay.
     """
-    columns = docs.columns
-    keyed = _keyed(docs)
+    named = _named(docs)
     folder = run_folder(docs.sparkSession, "chunks")
-    copied_chunks(keyed.filter("text is not null"), least_words).write.parquet(folder)
+    copied_chunks(named.filter("text is not null"), least_words).write.parquet(folder)
     chunks = docs.sparkSession.read.parquet(folder)
     copies = chunks.filter("copy")
     concerned = chunks.join(copies.select("chunk_hash").distinct(), "chunk_hash", "left_semi")
     removed = (
-        copies.join(_same_bytes(keyed, concerned), "chunk_hash", "left_semi")
+        copies.join(_same_bytes(named, concerned), "chunk_hash", "left_semi")
         .groupBy(*DOCUMENT)
-        .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("removed"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("own_first").alias("first"), "last"))).alias("removed"))
     )
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(F.col("removed")))
-    return keyed.join(removed, DOCUMENT, "left").withColumn("text", text).select(*columns)
+    # The caller's columns stay in one, apart from the names used here.
+    whole = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"), F.hash("text", "doc_id").alias("check"))
+    old = F.col("row")["text"]
+    text = F.when(F.col("removed").isNull(), old).otherwise(_without(old, F.col("removed")))
+    return whole.join(removed, DOCUMENT, "left").select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
