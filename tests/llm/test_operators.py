@@ -55,13 +55,14 @@ ODD = [
     (3, ""),
     (4, "\n\n \t\n"),
     (5, prose(5, 20_000)),
+    (7, "▁ ▁a ▁ b▁▁c d▁"),
     (6, "  two  blanks \n é ß 漢字 <|endoftext|> </s> "),
 ]
 
 
 def operators(tokenizers):
-    labels = lambda s: s.createDataFrame([(1, 1, 0), (None, 1, 0), (3, None, 1)], "doc_id long, quality int, toxic int")
-    items = lambda s: s.createDataFrame([(1, prose(5, 40)), (2, None), (3, "short")], "item_id long, text string")
+    labels = lambda s: s.createDataFrame([(1, 1, 0), (None, 1, 0), (3, None, 1)], "doc_id long, quality int, toxic int")
+    items = lambda s: s.createDataFrame([(1, prose(5, 40)), (2, None), (3, "short")], "item_id long, text string")
     return {
         "tokens": lambda s, d: token_counts.count_tokens(d, f"{tokenizers}/piece_bpe_32k.model"),
         "quality": lambda s, d: quality_resampling.resample(d, labels(s)),
@@ -94,7 +95,7 @@ def test_token_counts_match_the_library(spark, tokenizers):
     model = SentencePieceProcessor(model_file=f"{tokenizers}/piece_bpe_32k.model")
     got = operators(tokenizers)["tokens"](spark, documents(spark, ODD)).collect()
     want = [(i, len((t or "").encode()), len(model.encode(t or ""))) for i, t in ODD]
-    key = lambda r: tuple(-1 if x is None else x for x in r)
+    key = lambda r: tuple(-1 if x is None else x for x in r)
     assert sorted((key(r[:3]) for r in got)) == sorted(map(key, want))
 
 
@@ -288,3 +289,13 @@ def test_copies_stay_together_beside_a_text_with_a_third_of_the_rows(spark):
         homes.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
     assert len(homes.pop("everywhere")) == 6
     assert [t for t, h in homes.items() if len(h) > 1] == []
+
+
+def test_long_and_rare_words_are_joined(spark, tokenizers, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    monkeypatch.setattr(token_counts, "BROADCAST_WORDS", 3)
+    texts = {i: prose(i % 7, 40) + " " + prose(i, 3) for i in range(30)} | {100: "nospaces" * 20_000, 101: "nospaces" * 20_000}
+    model = SentencePieceProcessor(model_file=f"{tokenizers}/piece_bpe_32k.model")
+    got = token_counts.count_tokens(documents(spark, texts), f"{tokenizers}/piece_bpe_32k.model").collect()
+    assert {r["doc_id"]: r["n_tokens"] for r in got} == {i: len(model.encode(t)) for i, t in texts.items()}

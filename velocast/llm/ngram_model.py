@@ -305,7 +305,7 @@ def log_probabilities(column: pa.Array, model: Model, facts: dict) -> tuple[np.n
     direct = np.maximum(times - take[np.minimum(times, 3).astype(int)], 0) / total
     probability[seen] = (direct + back_off * alone)[seen]
 
-    sums = lambda x: np.add.reduceat(x, bounds[:-1]) if len(x) else np.zeros(0)
+    sums = lambda x: np.add.reduceat(x, bounds[:-1]) if len(x) else np.zeros(0)
     return np.diff(bounds), sums(known.astype(np.int64)), sums(base), sums(np.log10(probability))
 
 

@@ -23,14 +23,21 @@ from velocast.session import run_folder
 
 # Pre-tokens whose counts every task gets; all others are joined.
 BROADCAST_WORDS = 400_000
-# Distinct pre-tokens a task holds before it passes its counts on.
+# Longer ones, such as texts without blanks, are always joined.
+LONGEST_BROADCAST_WORD = 64
+# Distinct pre-tokens, and characters of text, that a task counts before it passes its counts on.
 HELD_WORDS = 500_000
+HELD_CHARACTERS = 64 << 20
 
 _PRE_TOKEN = re.compile(r" *[^ ]+| +")
 
 
 def pre_tokens(text: str) -> list[str]:
-    """The text cut before every run of blanks; joined, the parts give the text again."""
+    """The text cut before every run of blanks; joined, the parts give the text again.
+
+    The model's own sign for a blank, U+2581, is a blank to it in texts too.
+    """
+    text = text.replace("▁", " ")
     first, *words = text.split(" ")
     if "" in words:
         return _PRE_TOKEN.findall(text)
@@ -56,12 +63,16 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
+        characters = 0
         for batch in batches:
             for text in batch.column("text"):
-                seen.update(pre_tokens(text.as_py()))
-                if len(seen) > HELD_WORDS:
+                text = text.as_py()
+                seen.update(pre_tokens(text))
+                characters += len(text)
+                if len(seen) > HELD_WORDS or characters > HELD_CHARACTERS:
                     yield _counts(seen)
                     seen.clear()
+                    characters = 0
         yield _counts(seen)
 
     def _counts(seen: Counter) -> pa.RecordBatch:
@@ -119,7 +130,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     folder = run_folder(spark, "words")
     word_pieces(count_words(texts), model_path).write.parquet(folder)
     words = spark.read.parquet(folder)
-    frequent = words.filter(_level(F.col("n")) >= _broadcast_level(words)).select("word", "pieces").toPandas()
+    short = words.filter(F.octet_length("word") <= LONGEST_BROADCAST_WORD)
+    frequent = short.filter(_level(F.col("n")) >= _broadcast_level(short)).select("word", "pieces").toPandas()
     known = spark.sparkContext.broadcast(dict(zip(frequent["word"], frequent["pieces"].tolist(), strict=True)))
     id_field = docs.schema["doc_id"].dataType.simpleString()
 
