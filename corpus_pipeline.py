@@ -8,6 +8,7 @@ token pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velocast.llm import line_chunks, near_duplicates, quality_resampling, sequence_packing, tile_overlap
 from velocast.llm.queries import read_table, tokenizer_file
@@ -31,8 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold at least half of a benchmark item."""
-    leaks = tile_overlap.overlaps(docs, read_table(spark, data_dir, "benchmark"), coverage=0.5)
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Documents are told apart by id and text, as ids may be missing or repeated.
+    key = F.xxhash64("doc_id", "text")
+    leaks = tile_overlap.overlaps(docs.select(key.alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"), coverage=0.5)
+    leaked = leaks.select(F.col("doc_id").alias("leaked_document")).distinct()
+    return docs.join(leaked, key == leaked["leaked_document"], "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
