@@ -4,7 +4,7 @@ import os
 
 from velocast.operators import normalize, weather
 from velocast.plans.features import landed_features
-from velocast.plans import trips
+from velocast.plans import snapshots, trips
 from velocast.sources import trip_files
 from velocast.sources.landing import read_landed
 
@@ -28,9 +28,18 @@ def test_feature_job_runs_in_the_jvm(spark, data_root):
     assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,1)" in header_plan
 
 
-def test_trip_lookup_pushes_filters_to_the_scan(spark, data_root):
-    plan = plan_text(trips.trips_by_key_and_time(spark, os.path.join(data_root, "sf0.001")))
-    assert "PushedFilters" in plan and "Or(" in plan
+def test_lookups_open_only_their_days_and_keys(spark, data_root):
+    found = trips.trips_by_key_and_time(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_text(found)
+    for lookup, key in (("start", "3001"), ("end", "3001"), ("member", "casual")):
+        assert f"= {lookup})" in plan
+        assert f"EqualTo(lookup_key,{key})" in plan
+    assert plan.count("PartitionFilters: [isnotnull(lookup") == 3 and plan.count(">= 2025-07-01), (day") == 3
+
+
+def test_a_station_is_found_in_its_part_of_the_index(spark, data_root):
+    plan = plan_text(snapshots.snapshot_station_lookup(spark, os.path.join(data_root, "sf0.001")))
+    assert "PartitionFilters: [isnotnull(bucket" in plan and "EqualTo(station_id,3001)" in plan
 
 
 def test_weather_join_broadcasts_the_checked_side(spark, data_root):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velocast.operators import monitoring, quality, rollups
 from velocast.operators import snapshots as ops
-from velocast.sources import snapshot_store
+from velocast.sources import snapshot_store, station_index
 from velocast.sources.landing import read_landed
 from velocast.session import run_folder
 
@@ -61,7 +61,10 @@ def flatten_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_station_lookup(spark: SparkSession, data_dir: str, station: str = "3001") -> DataFrame:
-    return ops.snapshot_station_lookup(_stored(spark, data_dir), station)
+    """Every stored entry of one station, found through the index that appending keeps."""
+    folder = run_folder(spark, "snapshots")
+    snapshot_store.append_snapshots(spark, _landed(spark, data_dir), f"{folder}/station_status", f"{folder}/stations")
+    return station_index.station_entries(spark, f"{folder}/stations", station)
 
 
 def latest_station_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from velocast.operators import quality, rollups
-from velocast.sources import trip_store
+from velocast.sources import trip_lookups, trip_store
 from velocast.sources.landing import read_landed
 from velocast.session import run_folder
 
@@ -102,7 +102,12 @@ def trips_by_key_and_time(
     lo: dt.datetime = dt.datetime(2025, 7, 1, tzinfo=UTC),
     hi: dt.datetime = dt.datetime(2025, 7, 8, tzinfo=UTC),
 ) -> DataFrame:
-    return rollups.trips_by_key_and_time(_trips(spark, data_dir), station, member, lo, hi)
+    """Trips by start station, end station and rider class within a time range, from the lookup table."""
+    path = f"{run_folder(spark, 'trip_store')}/lookups"
+    trip_lookups.write_trip_lookups(_trips(spark, data_dir), path)
+    keys = {"start": station, "end": station, "member": member}
+    first, *others = (trip_lookups.find_trips(spark, path, lookup, key, lo, hi) for lookup, key in keys.items())
+    return first.unionByName(others[0]).unionByName(others[1])
 
 
 def approx_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

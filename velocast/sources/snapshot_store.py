@@ -18,19 +18,24 @@ from velocast.operators.snapshots import (
     with_month,
 )
 from velocast.schemas import STATION_STATUS_RAW, with_field
+from velocast.sources.station_index import index_stations
 
 REJECT_SUFFIX = "_rejected"
 
 
-def append_snapshots(spark: SparkSession, landed: DataFrame, table_path: str) -> None:
+def append_snapshots(spark: SparkSession, landed: DataFrame, table_path: str, index_path: str | None = None) -> None:
     """Append valid landed snapshots to an unpartitioned table; reject the rest.
 
+    With ``index_path`` their entries are added to a station index as well.
+
     The landed rows are read once for each of the two tables, so no document is
     stored more than once.
     """
     checked = snapshot_checks(landed)
     accepted_snapshots(checked).write.mode("append").parquet(table_path)
     rejected_snapshots(checked).write.mode("append").parquet(table_path + REJECT_SUFFIX)
+    if index_path:
+        index_stations(accepted_snapshots(checked), index_path)
 
 
 def read_snapshots(spark: SparkSession, table_path: str) -> DataFrame:
