@@ -10,6 +10,9 @@ from velocast.plans.oracles import oracle_statements
 
 QUERIES = {
     "build_features": features.build_features_job,
+    "trip_loss_report": trip_files.trip_loss_report,
+    "feature_drift": trip_files.feature_drift,
+    "served_models": runs.served_models,
     "full_month_features": features.full_month_features,
     "station_crosswalk": trip_files.station_crosswalk,
     "empty_station_hours": snapshots.empty_station_hours,
@@ -94,6 +97,9 @@ SMALL_SCALE = [
     "flatten_station_status",
     "latest_station_status",
     "request_history_features",
+    "trip_loss_report",
+    "feature_drift",
+    "served_models",
     "full_month_features",
     "station_crosswalk",
     "empty_station_hours",

@@ -19,3 +19,8 @@ def promotion_gate(spark: SparkSession, data_dir: str, baseline: float = serving
 
 def current_model(spark: SparkSession, data_dir: str, baseline: float = serving.DEFAULT_BASELINE) -> DataFrame:
     return serving.current_model(run_metrics_table(spark, data_dir), baseline)
+
+
+def served_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model was served from when until when, each promoted against the one before it."""
+    return serving.served_models(parse_run_metrics(read_landed(spark, data_dir, "run_metrics")))

@@ -50,6 +50,16 @@ features AS (
 """
 
 STATEMENTS = {
+    "served_models": RUNS.replace("WITH runs", "WITH RECURSIVE runs")
+    + """, ordered AS (SELECT *, row_number() OVER (ORDER BY written_at, run_id) AS n FROM parsed),
+replayed AS (
+  SELECT CAST(0 AS BIGINT) AS n, CAST(9999 AS DOUBLE) AS baseline, CAST(NULL AS DOUBLE) AS baseline_rmse, false AS promoted
+  UNION ALL
+  SELECT o.n, CASE WHEN o.rmse <= r.baseline * 0.95 THEN o.rmse ELSE r.baseline END, r.baseline, coalesce(o.rmse <= r.baseline * 0.95, false)
+  FROM replayed r JOIN ordered o ON o.n = r.n + 1
+)
+SELECT o.run_id, o.model_uri, o.rmse, r.baseline_rmse, o.written_at AS served_from, lead(o.written_at) OVER (ORDER BY o.n) AS served_until
+FROM replayed r JOIN ordered o USING (n) WHERE r.promoted""",
     "promotion_gate": RUNS + "SELECT run_id, rmse, decision FROM gated",
     "current_model": RUNS
     + """SELECT run_id, model_uri, written_at, rmse FROM gated WHERE decision = 'register'

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.operators import demand, normalize, stations
+from velocast.operators import demand, normalize, reports, stations
 from velocast.plans.features import landed_features, report_skipped_files
 from velocast.sources import archives, trip_files
 from velocast.sources.feature_store import scan_features as read_feature_table
@@ -179,3 +179,13 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys under which trip files of different layouts know the same station."""
     return stations.station_crosswalk(stations.station_places(_lines(spark, data_dir)))
+
+
+def trip_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each trip file's lines get lost on their way into the feature table."""
+    return reports.trip_loss_report(_lines(spark, data_dir), _members(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features moved from month to month."""
+    return reports.feature_drift(landed_features(spark, data_dir))

@@ -153,6 +153,51 @@ ALL_CSV_FILES = TRIP_LINES.replace(
 )
 
 STATEMENTS = {
+    "trip_loss_report": TRIP_LINES
+    + """, lost AS (
+  SELECT source_path, member_name,
+         CASE WHEN started_at IS NULL THEN 1 WHEN ride_minutes IS NULL THEN 2 WHEN start_station_id IS NULL THEN 3
+              WHEN ride_minutes NOT BETWEEN 0.5 AND 480 THEN 4 ELSE 5 END AS reason
+  FROM trip_lines
+),
+counted AS (SELECT source_path, member_name, count(*) FILTER (line_no > 1) AS n_lines FROM raw GROUP BY ALL),
+files AS (
+  SELECT c.*, c.member_name IS NULL OR m.member_name IS NOT NULL AS landed
+  FROM counted c LEFT JOIN chosen m ON m.source_path = c.source_path AND m.member_name = c.member_name
+)
+SELECT f.source_path, f.member_name, f.landed,
+       r.error, f.n_lines,
+       CASE WHEN r.error IS NULL THEN f.n_lines - count(l.reason) END AS n_malformed,
+       CASE WHEN r.error IS NULL THEN count(*) FILTER (l.reason = 1) END AS n_no_start,
+       CASE WHEN r.error IS NULL THEN count(*) FILTER (l.reason = 2) END AS n_no_length,
+       CASE WHEN r.error IS NULL THEN count(*) FILTER (l.reason = 3) END AS n_no_station,
+       CASE WHEN r.error IS NULL THEN count(*) FILTER (l.reason = 4) END AS n_bad_length,
+       CASE WHEN r.error IS NULL THEN count(*) FILTER (l.reason = 5) END AS n_kept
+FROM files f
+LEFT JOIN resolved r ON r.source_path = f.source_path AND r.member_name IS NOT DISTINCT FROM f.member_name
+LEFT JOIN lost l ON l.source_path = f.source_path AND l.member_name IS NOT DISTINCT FROM f.member_name
+GROUP BY f.source_path, f.member_name, f.landed, r.error, f.n_lines""",
+    "feature_drift": TRIP_LINES
+    + """, long AS (
+  SELECT CAST(date_trunc('month', CAST(ds AS DATE)) AS DATE) AS month,
+         unnest(['trips', 'hour', 'avg_duration_min', 'day_of_week', 'is_weekend', 'prev_hour_trips', 'prev_day_trips', 'prev_week_trips']) AS feature,
+         unnest([CAST(trips AS DOUBLE), hour, avg_duration_min, day_of_week, is_weekend, prev_hour_trips, prev_day_trips, prev_week_trips]) AS value
+  FROM features
+),
+totals AS (SELECT month, feature, count(*) AS n, count(value) AS known FROM long GROUP BY ALL),
+steps AS (SELECT DISTINCT feature, value FROM long WHERE value IS NOT NULL),
+shares AS (
+  SELECT t.month, t.feature, s.value,
+         CAST(sum(coalesce(c.n, 0)) OVER (PARTITION BY t.month, t.feature ORDER BY s.value) AS DOUBLE) / t.known AS share
+  FROM totals t JOIN steps s USING (feature)
+  LEFT JOIN (SELECT month, feature, value, count(*) AS n FROM long GROUP BY ALL) c
+    ON c.month = t.month AND c.feature = t.feature AND c.value = s.value
+  WHERE t.known > 0
+)
+SELECT strftime(a.month, '%Y-%m') AS month, a.feature, a.n AS n_rows, 1 - a.known / a.n AS null_share, 1 - b.known / b.n AS prev_null_share,
+       (SELECT max(abs(x.share - y.share)) FROM shares x JOIN shares y USING (feature, value)
+        WHERE x.feature = a.feature AND x.month = a.month AND y.month = b.month) AS drift
+FROM totals a JOIN totals b ON b.feature = a.feature AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)""",
     "full_month_features": ALL_CSV_FILES + "SELECT * FROM features",
     "station_crosswalk": TRIP_LINES.replace("WITH raw", "WITH RECURSIVE raw")
     + r""", coordinates AS (
