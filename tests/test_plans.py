@@ -10,6 +10,7 @@ from velocast.sources.landing import read_landed
 
 
 def plan_text(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "2000")  # pushed filters are cut off otherwise
     return df._jdf.queryExecution().executedPlan().toString()
 
 
