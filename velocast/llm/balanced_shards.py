@@ -1,8 +1,10 @@
 """Spread documents over shards of equal size while keeping linked documents together.
 
-Groups of linked documents are placed whole, the largest first, each size spread over
-the shards that have room for it. Documents without links then fill what is left, so
-that the sizes of shards never depend on the groups.
+Balanced label propagation: documents start in shards dealt by hash. In every round the
+documents of a link count in which shards they lie, ask for the one that holds most of
+them among those with room for all, and move there as far as its quota lasts. Those
+refused ask for another shard in the next round. Documents without links then fill
+what is left, so that the sizes of shards never depend on the links.
 """
 
 from __future__ import annotations
@@ -14,27 +16,17 @@ from velocast.operators.ordering import number_rows
 from velocast.session import ensure_checkpoint_dir
 
 
-def place_groups(sizes: dict[int, int], rooms: list[int]) -> tuple[list[tuple[int, int, int, int]], list[int]]:
-    """Choose shards for ``sizes[members]`` groups of each size, given the rows that each shard has room for.
+def admit(requests: list[tuple[int, int, int]], free: list[int]) -> list[tuple[int, int, int]]:
+    """Let links into shards, the largest first, and lower the rows ``free`` in each shard.
 
-    Returns (members, from, to, shard), where from and to count the groups of a size,
-    and the room left. Groups that fit nowhere any more are left out.
+    ``requests`` holds (shard, members, links that ask); returns the same with the links let in.
     """
-    free, spans = list(rooms), []
-    for members in sorted(sizes, reverse=True):
-        placed, groups = 0, sizes[members]
-        while placed < groups:
-            fitting = sorted((s for s in range(len(free)) if free[s] >= members), key=lambda s: (-free[s], s))
-            if not fitting:
-                break
-            share = max(1, (groups - placed) // len(fitting))
-            for shard in fitting:
-                count = min(share, free[shard] // members, groups - placed)
-                if count:
-                    spans.append((members, placed, placed + count, shard))
-                    free[shard] -= count * members
-                    placed += count
-    return spans, free
+    admitted = []
+    for shard, members, links in sorted(requests, key=lambda r: -r[1]):
+        count = min(links, free[shard] // members)
+        free[shard] -= count * members
+        admitted.append((shard, members, count))
+    return admitted
 
 
 def _in_order(df: DataFrame, by: list[str], order: list[Column | str], name: str) -> DataFrame:
@@ -44,6 +36,45 @@ def _in_order(df: DataFrame, by: list[str], order: list[Column | str], name: str
     return numbered.join(first, by).select(*df.columns, (F.col("_row") - F.col("_first")).alias(name))
 
 
+def _wanted_shard(free: list[int]) -> Column:
+    """The shard with most of a link's documents among those with room for all; null if there is none."""
+    shards = F.array(
+        *(
+            F.when(F.col("members") <= room, F.struct(F.coalesce(F.col("votes")[n], F.lit(0)), F.xxhash64("link", F.lit(n)), F.lit(n).alias("shard")))
+            for n, room in enumerate(free)
+        )
+    )
+    return F.array_max(shards)["shard"]
+
+
+def propagate(links: DataFrame, free: list[int]) -> DataFrame:
+    """Move links (``link``, ``members``, ``votes``: documents by shard) into shards until no other one fits.
+
+    Adds ``shard``, null for links that no shard has room for, and lowers ``free``. Large
+    links move first, as only they need nearly empty shards. A refused link no longer
+    fits the shard it asked for, so the rounds end.
+    """
+    spark = links.sparkSession
+    small = max(free) // 64
+    links = links.withColumn("shard", F.lit(None).cast("int")).checkpoint()
+    while True:
+        asking = links.filter("shard is null").withColumn("wanted", _wanted_shard(free)).filter("wanted is not null")
+        requests = [tuple(r) for r in asking.groupBy("wanted", "members").count().collect()]
+        if not requests:
+            return links
+        largest = max(members for _, members, _ in requests)
+        least = largest // 2 + 1 if largest > small else 0
+        admitted = admit([r for r in requests if r[1] >= least], free)
+        quotas = F.broadcast(spark.createDataFrame(admitted, "wanted int, members long, quota long"))
+        ranked = _in_order(asking.filter(F.col("members") >= least), ["wanted", "members"], [F.xxhash64("link"), "link"], "rank")
+        moved = ranked.join(quotas, ["wanted", "members"]).filter("rank < quota").select("link", "wanted")
+        links = (
+            links.join(moved, "link", "left")
+            .select("link", "members", "votes", F.coalesce("shard", "wanted").alias("shard"))
+            .checkpoint()
+        )
+
+
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Put every document into one of ``shards`` shards whose row counts differ by one at most.
 
@@ -69,13 +100,11 @@ def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     first = F.col("first") + F.expr(f"(node - first) div {room}") * room
     members = F.least(F.lit(room), F.col("first") + F.col("members") - first)
     linked = numbered.join(groups, same_text).select("node", first.alias("link"), members.alias("members")).checkpoint()
-    links = linked.filter("members > 1 and node = link").select("link", "members")
-    sizes = {r["members"]: r["count"] for r in links.groupBy("members").count().collect()}
-    spans, free = place_groups(sizes, [total // shards + (s < total % shards) for s in range(shards)])
-    chosen = docs.sparkSession.createDataFrame(spans, "members long, from_rank long, to_rank long, shard int")
-    inside = (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank"))
-    ranked = _in_order(links, ["members"], [F.xxhash64("link"), "link"], "rank")
-    homes = ranked.join(F.broadcast(chosen), "members").filter(inside).select("link", "shard")
+    label = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("label")
+    votes = linked.filter("members > 1").groupBy("link", "members", label).agg(F.count(F.lit(1)).alias("there"))
+    links = votes.groupBy("link", "members").agg(F.map_from_entries(F.collect_list(F.struct("label", "there"))).alias("votes"))
+    free = [total // shards + (s < total % shards) for s in range(shards)]
+    homes = propagate(links, free).select("link", "shard")
     housed = linked.join(homes, "link", "left").checkpoint()
     # Groups without a home come first and in one piece, so that few shards divide them.
     alone = F.col("members") == 1
