@@ -152,3 +152,25 @@ def test_station_flow_balance(spark):
         (2, dt.datetime(2025, 7, 1, 10), 1, 0, -1),
         (2, dt.datetime(2025, 7, 1, 11), 0, 1, 1),
     ]
+
+
+def test_compaction_keeps_the_rollup_and_its_running_readers(spark):
+    folder = run_folder(spark, "test_compaction")
+    table, rollup = f"{folder}/trips", f"{folder}/rollup"
+    columns = ["start_station_id", "hour_ts", "trips", "avg_duration", "member_types"]
+
+    def ride(n):
+        start = utc(2025, 7, 1, 9)
+        trip_store.load_trips(spark, raw_trips(spark, [(n, start, start + dt.timedelta(minutes=9 + n), 7, 8, "member")]), table)
+        trip_store.refresh_hourly_stats(spark, table, rollup)
+
+    for n in range(3):
+        ride(n)
+    reader = trip_store.read_rollup(spark, rollup)
+    before = rows_of(reader, *columns)
+    assert trip_store.compact_rollup(spark, rollup) and not trip_store.compact_rollup(spark, rollup)
+    assert rows_of(reader, *columns) == rows_of(trip_store.read_rollup(spark, rollup), *columns) == before
+    assert spark.read.parquet(f"{rollup}_1").count() == 1
+    ride(3)
+    assert rows_of(trip_store.read_rollup(spark, rollup), "trips") == [(4,)]
+    assert trip_store.refresh_hourly_stats(spark, table, rollup) == []

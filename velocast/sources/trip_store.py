@@ -3,7 +3,8 @@
 The trip table holds one row per ride id, partitioned by the UTC start date
 (``start_date``). The rollup is partitioned by the UTC date of its hour
 (``hour_date``) and holds versions of station-hours, the newest of which counts: a
-refresh reads the trips of the days it is given and adds only what changed.
+refresh reads the trips of the days it is given and adds only what changed. Compaction
+writes the newest versions into a new folder, to which readers and refreshes then turn.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from velocast.schemas import HOURLY_STATION_STATS, TRIP_COLUMNS, TRIPS_RAW, with
 from velocast.session import ensure_checkpoint_dir
 
 QUARANTINE_SUFFIX = "_quarantine"
+# One row for each compaction of a rollup; the greatest number names the folder in use.
+COMPACTIONS_SUFFIX = "_compactions"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -118,9 +121,38 @@ def _rollup_schema():
     return with_field(with_field(HOURLY_STATION_STATS, "version", "bigint"), "hour_date", "date")
 
 
+def _compactions(spark: SparkSession, path: str) -> int:
+    done = read_if_exists(spark, path + COMPACTIONS_SUFFIX, "number int")
+    return 0 if done is None else done.agg(F.max("number")).first()[0] or 0
+
+
+def _rollup_folder(path: str, compactions: int) -> str:
+    return f"{path}_{compactions}" if compactions else path
+
+
+def compact_rollup(spark: SparkSession, path: str, most_versions: float = 2.0) -> bool:
+    """Write the newest versions of a stored rollup into a new folder and turn readers to it.
+
+    Does nothing while there are at most ``most_versions`` stored rows for each
+    station-hour. Readers that have begun keep the former folder, which is left for
+    the storage's own retention rules to remove. Must not run beside a refresh.
+    """
+    number = _compactions(spark, path)
+    stored = read_if_exists(spark, _rollup_folder(path, number), _rollup_schema())
+    if stored is None:
+        return False
+    newest = _newest_rollup(spark, path)
+    if stored.count() <= most_versions * newest.count():
+        return False
+    live = newest.filter("trips > 0").hint("rebalance", "hour_date")
+    live.write.mode("overwrite").partitionBy("hour_date").parquet(_rollup_folder(path, number + 1))
+    spark.range(1).select(F.lit(number + 1).alias("number")).write.mode("append").parquet(path + COMPACTIONS_SUFFIX)
+    return True
+
+
 def _newest_rollup(spark: SparkSession, path: str) -> DataFrame:
     """The newest stored version of every station-hour, those without trips included."""
-    stored = read_if_exists(spark, path, _rollup_schema())
+    stored = read_if_exists(spark, _rollup_folder(path, _compactions(spark, path)), _rollup_schema())
     if stored is None:
         return spark.createDataFrame([], _rollup_schema())
     newest = F.max_by(F.struct("trips", "avg_duration", "member_types", "version"), "version").alias("newest")
@@ -161,7 +193,8 @@ def store_changes(fresh: DataFrame, stored: DataFrame, rollup_path: str) -> list
     )
     changed_dates = sorted(r["hour_date"] for r in changes.select("hour_date").distinct().collect())
     if changed_dates:
-        changes.hint("rebalance", "hour_date").write.mode("append").partitionBy("hour_date").parquet(rollup_path)
+        folder = _rollup_folder(rollup_path, _compactions(fresh.sparkSession, rollup_path))
+        changes.hint("rebalance", "hour_date").write.mode("append").partitionBy("hour_date").parquet(folder)
     return changed_dates
 
 
