@@ -21,6 +21,8 @@ from velocast.llm.texts import shingle_hashes, slices_by_bytes, split_words, tex
 LEAST_TILE = 5
 # Bytes of benchmark text that tasks hold at a time; a larger benchmark takes several passes.
 BLOCK_BYTES = 16 << 20
+# Words of the longest phrase whose endless repetition is cut short before places are paired.
+LONGEST_PERIOD = 8
 
 
 def greedy_tiles(at: np.ndarray, there: np.ndarray, least: int, words: int, item_words: int) -> list[tuple[int, int, int]]:
@@ -51,6 +53,23 @@ def greedy_tiles(at: np.ndarray, there: np.ndarray, least: int, words: int, item
     return tiles
 
 
+def without_middles(hashes: np.ndarray, bounds: np.ndarray, places: np.ndarray, words: int) -> np.ndarray:
+    """Drop ``places`` deep inside stretches that repeat a short phrase.
+
+    An item of at most ``words`` words can't fill more than the kept start and end of
+    such a stretch, so its tiles cover as much as before.
+    """
+    for period in range(1, LONGEST_PERIOD + 1):
+        start = bounds[np.searchsorted(bounds, places, "right") - 1]
+        repeats = places - period >= start
+        repeats[repeats] = hashes[places[repeats]] == hashes[places[repeats] - period]
+        first = np.flatnonzero(~repeats | (np.diff(places, prepend=-2) != 1))
+        size = np.diff(first, append=len(places))
+        inside = np.arange(len(places)) - np.repeat(first, size)
+        places = places[(inside < 2 * words) | (np.repeat(size, size) - inside <= words)]
+    return places
+
+
 class ItemIndex:
     """Benchmark items as sorted hashes of their short word runs."""
 
@@ -67,9 +86,10 @@ class ItemIndex:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[hashes & np.uint64((1 << 22) - 1)] = True
 
-    def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of positions: in ``hashes``, and in this index."""
+    def matches(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of positions: in ``hashes``, of texts that start at ``bounds``, and in this index."""
         maybe = np.flatnonzero(self.seen[hashes & np.uint64((1 << 22) - 1)])
+        maybe = without_middles(hashes, bounds, maybe, int(self.lengths.max(initial=0)))
         low = np.searchsorted(self.hashes, hashes[maybe], "left")
         counts = np.searchsorted(self.hashes, hashes[maybe], "right") - low
         inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -106,7 +126,7 @@ def _scanner(held, coverage: float, least: int, schema: str):
         for batch in slices_by_bytes(batches, "text"):
             words = split_words(batch.column("text"), "letters")
             hashes, bounds = shingle_hashes(words, least)
-            position, entry = index.matches(hashes)
+            position, entry = index.matches(hashes, bounds)
             document = np.searchsorted(bounds, position, "right") - 1
             order = np.lexsort((index.owners[entry], document))
             position, entry, document = position[order], entry[order], document[order]
