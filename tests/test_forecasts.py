@@ -107,3 +107,14 @@ def test_coordinates_are_cut_not_rounded(spark):
     texts = {"40.7129": "40.712", "-73.9": "-73.900", "-0.0004": "0.000", "+07.": "7.000", ".5": "0.500", "-.9999": "-0.999"}
     df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", stations._cut(F.col("t")).alias("cut"))
     assert {r["t"]: r["cut"] for r in df.collect()} == texts
+
+
+def test_bikes_moved_by_hand_show_between_counts(spark):
+    # Made-up counts: two bikes arrive by riders, one leaves, and three more are brought.
+    at = lambda minute, second=0: utc(2025, 7, 1, 9, minute, second)
+    polls = [(at(1), "7", 4, at(0)), (at(2), "7", 4, at(0)), (at(30), "7", 8, at(20, 30)), (at(50), "7", 8, at(40)), (at(50), "9", 1, at(40))]
+    entries = spark.createDataFrame(polls, "snapshot_ts timestamp, station_id string, num_bikes_available int, last_reported timestamp")
+    rides = [(1, at(0), at(20, 30), 8, 7), (2, at(1), at(5), 8, 7), (3, at(20, 10), at(35), 7, 8), (4, at(20, 31), at(39), 7, 8)]
+    trips = spark.createDataFrame(rides, "ride_id long, started_at timestamp, ended_at timestamp, start_station_id int, end_station_id int")
+    got = monitoring.rebalancing_moves(entries, trips).orderBy("to_ts").collect()
+    assert [tuple(r)[3:] for r in got] == [(4, 2, 1, 3), (0, 0, 1, 1)]

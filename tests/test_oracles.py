@@ -16,6 +16,7 @@ QUERIES = {
     "full_month_features": features.full_month_features,
     "station_crosswalk": trip_files.station_crosswalk,
     "empty_station_hours": snapshots.empty_station_hours,
+    "rebalancing_moves": snapshots.rebalancing_moves,
     "resolve_headers": trip_files.resolve_headers,
     "parse_trip_times": trip_files.parse_trip_times,
     "start_station_key": trip_files.start_station_key,
@@ -103,6 +104,7 @@ SMALL_SCALE = [
     "full_month_features",
     "station_crosswalk",
     "empty_station_hours",
+    "rebalancing_moves",
 ]
 CASES = [(name, "odd") for name in QUERIES] + [(name, "sf0.001") for name in SMALL_SCALE]
 

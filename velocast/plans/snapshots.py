@@ -80,3 +80,9 @@ def empty_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which a station was seen without bikes, with its trips beside the usual ones."""
     history = rollups.hourly_station_stats(quality.valid_trips(read_landed(spark, data_dir, "trips_raw")))
     return monitoring.empty_station_hours(ops.flatten_station_status(_stored(spark, data_dir)), history)
+
+
+def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes brought to or taken from each station other than by riders, between its successive counts."""
+    trips = quality.valid_trips(read_landed(spark, data_dir, "trips_raw"))
+    return monitoring.rebalancing_moves(ops.flatten_station_status(_stored(spark, data_dir)), trips)

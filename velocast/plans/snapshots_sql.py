@@ -37,6 +37,30 @@ SELECT e.station_id, e.hour_ts, CAST(coalesce(c.trips, 0) AS BIGINT) AS trips, u
 FROM empty e
 LEFT JOIN counts c ON c.station_id = e.station_id AND c.at = epoch_us(e.hour_ts)
 LEFT JOIN usual u ON u.station_id = e.station_id AND u.hour_ts = e.hour_ts""",
+    "rebalancing_moves": STORED.rstrip()
+    + ", "
+    + CHECKED.strip().removeprefix("WITH ")
+    + """, readings AS (
+  SELECT station_id, last_reported AS to_ts, num_bikes_available AS bikes FROM flat
+  WHERE station_id IS NOT NULL AND num_bikes_available IS NOT NULL AND last_reported IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, last_reported ORDER BY snapshot_ts DESC, num_bikes_available DESC) = 1
+),
+steps AS (
+  SELECT station_id, lag(to_ts) OVER w AS from_ts, to_ts, bikes - lag(bikes) OVER w AS bikes_change
+  FROM readings WINDOW w AS (PARTITION BY station_id ORDER BY to_ts)
+),
+arrived AS (
+  SELECT s.station_id, s.to_ts, count(*) AS n FROM steps s JOIN valid v
+    ON CAST(v.end_station_id AS VARCHAR) = s.station_id AND v.ended_at > s.from_ts AND v.ended_at <= s.to_ts GROUP BY ALL
+),
+departed AS (
+  SELECT s.station_id, s.to_ts, count(*) AS n FROM steps s JOIN valid v
+    ON CAST(v.start_station_id AS VARCHAR) = s.station_id AND v.started_at > s.from_ts AND v.started_at <= s.to_ts GROUP BY ALL
+)
+SELECT s.*, coalesce(a.n, 0) AS arrivals, coalesce(d.n, 0) AS departures,
+       s.bikes_change - coalesce(a.n, 0) + coalesce(d.n, 0) AS moved
+FROM steps s LEFT JOIN arrived a USING (station_id, to_ts) LEFT JOIN departed d USING (station_id, to_ts)
+WHERE s.from_ts IS NOT NULL""",
     "append_snapshots": STORED + "SELECT * FROM stored",
     "ingest_station_snapshots": STORED
     + "SELECT ts, json_doc, strftime(ts AT TIME ZONE 'UTC', '%Y-%m') AS month FROM stored",
