@@ -299,3 +299,16 @@ def test_long_and_rare_words_are_joined(spark, tokenizers, monkeypatch):
     model = SentencePieceProcessor(model_file=f"{tokenizers}/piece_bpe_32k.model")
     got = token_counts.count_tokens(documents(spark, texts), f"{tokenizers}/piece_bpe_32k.model").collect()
     assert {r["doc_id"]: r["n_tokens"] for r in got} == {i: len(model.encode(t)) for i, t in texts.items()}
+
+
+def test_groups_do_not_depend_on_how_links_are_dealt(spark):
+    chain = [(f"c{n:03}", f"c{n + 1:03}") for n in range(60)]
+    crowd = [(f"d{a:02}", f"d{b:02}") for a in range(30) for b in range(a + 1, 30)]
+    links = spark.createDataFrame([*chain, *crowd], "a string, b string")
+    expected = {f"c{n:03}": "c000" for n in range(61)} | {f"d{n:02}": "d00" for n in range(30)}
+    for links_per_task in (100, 1 << 20):
+        roots = near_duplicates.connected(links, links_per_task).collect()
+        assert len(roots) == len(expected) and {r["node"]: r["root"] for r in roots} == expected
+    # One link for each node is followed further, however many a crowd has.
+    reduced = links.coalesce(1).mapInArrow(near_duplicates.least_members, "node string, root string")
+    assert reduced.count() == len(expected)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ NEAREST = 2
 # Texts and their bytes on each side when unconnected documents are compared with all around them.
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 4 << 20
+# Links that a task joins to groups by itself.
+LINKS_PER_TASK = 1 << 20
 
 
 def weighted_shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -264,9 +267,34 @@ def compare_with_pivots(pairs: DataFrame, texts: DataFrame, shingle: int, simila
     return groups.mapInArrow(compare, "pivot string, node string")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """The least member (``root``) of each node's component, for the nodes of ``links`` (``a``, ``b``)."""
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+def least_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of one part of the links (``a``, ``b``), each with the least node that the part connects it to."""
+    links = pa.Table.from_batches(batches, pa.schema([("a", pa.string()), ("b", pa.string())]))
+    nodes = pc.unique(pa.chunked_array(links.column("a").chunks + links.column("b").chunks, pa.string()))
+    nodes = nodes.take(pc.sort_indices(nodes))
+    a, b = (pc.index_in(links.column(c), value_set=nodes).to_numpy() for c in ("a", "b"))
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        x, y = root[a], root[b]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch([nodes, nodes.take(pa.array(root))], names=["node", "root"])
+
+
+def connected(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """The least member (``root``) of each node's component, for the nodes of ``links`` (``a``, ``b``).
+
+    Similar texts have many links. Each part of them is first reduced to one link a node,
+    which is all there is to do if one task can hold them; else the parts' links are followed.
+    """
+    links = links.select("a", "b").distinct().checkpoint()
+    parts = -(-links.count() // links_per_task)
+    reduced = links.repartition(max(parts, 1)).mapInArrow(least_members, "node string, root string").checkpoint()
+    if parts <= 1:
+        return reduced
+    links = reduced.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    both = links.union(links.select("b", "a")).distinct().checkpoint()
     roots = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).withColumnRenamed("a", "node").checkpoint()
     while True:
         nearby = both.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("near"))
