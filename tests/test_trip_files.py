@@ -201,3 +201,21 @@ def test_one_pass_hourly_equals_line_by_line(spark):
     by_line = rows_of(demand.hourly_demand(normalize.clean_trips(lines, headers)), *cols)
     assert one_pass == by_line
     assert ("72", "2014-09-01", 0, 4, 11.25) in one_pass
+
+
+def test_duration_columns_are_read_once(spark):
+    text = "starttime,stoptime,start station id,tripduration\n2024-01-01 08:00:00,2024-01-01 08:10:00,7,600"
+    lines = csv_lines(spark, {("a.csv", None): text})
+    files = normalize.resolved_files(trip_files.read_headers(lines))
+    chosen = normalize.with_duration_choice(files, lines)
+    assert [r["duration_numeric"] for r in chosen.collect()] == [True]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    watched = lines.mapInArrow(counted, lines.schema)
+    normalize.with_duration_choice(files, watched)
+    assert reads.value == 2

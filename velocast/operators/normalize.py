@@ -80,7 +80,7 @@ def with_duration_choice(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     files = _materialized(files)
     flags = duration_flags(data_lines(lines, files.filter(F.col("duration_pos").isNotNull())))
-    flags = flags.select(*[F.col(c).alias(f"d_{c}") for c in FILE_KEY], "duration_numeric")
+    flags = _materialized(flags.select(*[F.col(c).alias(f"d_{c}") for c in FILE_KEY], "duration_numeric"))
     cond = (F.col("source_path") == F.col("d_source_path")) & F.col("member_name").eqNullSafe(F.col("d_member_name"))
     joined = join_checked(files, flags, cond, "left").drop("d_source_path", "d_member_name")
     return _materialized(joined.withColumn("duration_numeric", F.coalesce(F.col("duration_numeric"), F.lit(False))))
