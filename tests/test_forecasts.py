@@ -118,3 +118,11 @@ def test_bikes_moved_by_hand_show_between_counts(spark):
     trips = spark.createDataFrame(rides, "ride_id long, started_at timestamp, ended_at timestamp, start_station_id int, end_station_id int")
     got = monitoring.rebalancing_moves(entries, trips).orderBy("to_ts").collect()
     assert [tuple(r)[3:] for r in got] == [(4, 2, 1, 3), (0, 0, 1, 1)]
+
+
+def test_only_counts_and_day_totals_are_added_up_over_a_station(spark):
+    moves = [("7", utc(2025, 7, day, 9, minute), 1, 0) for day in (1, 2, 3) for minute in range(50)]
+    events = spark.createDataFrame(moves, "station_id string, at timestamp, arrived int, departed int")
+    counts = spark.createDataFrame([("7", utc(2025, 7, 2, 9, 10), 5)], "station_id string, at timestamp, bikes int")
+    marks = monitoring.day_marks(events, counts).orderBy("at").collect()
+    assert [(r["bikes"], r["arrived"], r["closes_day"]) for r in marks] == [(None, 50, True), (5, 11, False), (None, 50, True), (None, 50, True)]
