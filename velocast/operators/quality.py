@@ -81,7 +81,12 @@ def valid_trips(trips: DataFrame) -> DataFrame:
     version = F.struct(*NULLABLE_TRIP_COLUMNS)
     rides = trips.groupBy("ride_id").agg(F.min(version).alias("least"), F.max(version).alias("most"))
     single = rides.filter(F.col("least").eqNullSafe(F.col("most"))).select("ride_id", "least.*")
-    return single.filter(F.size(_violations(F.lit(False))) == 0).select(*TRIP_COLUMNS)
+    return within_rules(single)
+
+
+def within_rules(rides: DataFrame) -> DataFrame:
+    """The valid ones of trips whose ride ids are known to have one version each."""
+    return rides.filter(F.size(_violations(F.lit(False))) == 0).select(*TRIP_COLUMNS)
 
 
 def check_not_null(trips: DataFrame) -> DataFrame:

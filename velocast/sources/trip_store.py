@@ -194,7 +194,9 @@ def store_changes(fresh: DataFrame, stored: DataFrame, rollup_path: str) -> list
     changed_dates = sorted(r["hour_date"] for r in changes.select("hour_date").distinct().collect())
     if changed_dates:
         folder = _rollup_folder(rollup_path, _compactions(fresh.sparkSession, rollup_path))
-        changes.hint("rebalance", "hour_date").write.mode("append").partitionBy("hour_date").parquet(folder)
+        # By ranges, since refreshes within a stream run without adaptive execution and ignore rebalance hints.
+        spread = changes.repartitionByRange("hour_date", "start_station_id", "hour_ts")
+        spread.write.mode("append").partitionBy("hour_date").parquet(folder)
     return changed_dates
 
 

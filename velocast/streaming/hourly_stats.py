@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from velocast.functions.times import utc_date, utc_hour
-from velocast.operators.quality import valid_trips
+from velocast.operators.quality import within_rules
 from velocast.schemas import TRIP_COLUMNS, TRIPS_RAW
 from velocast.session import ensure_checkpoint_dir
 from velocast.sources.trip_store import compact_rollup, refresh_hours
@@ -60,15 +60,16 @@ def hourly_batch(rides_path: str, rollup_path: str):
         if not dates:
             return
         days = F.array_distinct(F.transform("hours", utc_date))
+        # Streams run without adaptive execution, which ignores rebalance hints; ranges give each day few files.
         (
             rides.select("ride_id", "trip", F.explode(days).alias("start_date"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-            .hint("rebalance", "start_date")
+            .repartitionByRange("start_date", "ride_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("start_date", "batch_id")
             .parquet(rides_path)
         )
-        refresh_hours(spark, valid_trips(read_rides(spark, rides_path, dates)), hours, rollup_path)
+        refresh_hours(spark, within_rules(read_rides(spark, rides_path, dates)), hours, rollup_path)
 
     return apply
 
