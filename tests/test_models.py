@@ -1,6 +1,7 @@
 """Model invariants: the forest learns a planted signal, importances sum to 1, saved models reload."""
 
 import random
+from threading import Barrier
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -70,6 +71,18 @@ def test_cross_validation_scores_each_fold(spark, planted):
     assert all(r["rmse"] >= 0 for r in folds)
 
 
+def test_folds_are_fitted_side_by_side(spark, planted, monkeypatch):
+    h, meeting, fit = prepare_holdout(planted), Barrier(5, timeout=120), training.ForestRegressor.fit
+
+    def fit_together(*args):
+        meeting.wait()
+        return fit(*args)
+
+    monkeypatch.setattr(training.ForestRegressor, "fit", fit_together)
+    folds = training.cross_validate(h.train, h.stats, training.ForestSettings(num_trees=2, partitions=2)).collect()
+    assert [r["fold"] for r in folds] == [0, 1, 2, 3, 4]
+
+
 def test_training_columns_require_key_columns(planted):
     from velocast.sources.feature_store import MissingColumnsError
 
