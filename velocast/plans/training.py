@@ -260,17 +260,17 @@ def backtest_months(features: DataFrame, settings: T.ForestSettings = T.ForestSe
     rows = rows.withColumn("month", F.trunc(F.to_date("ds"), "month")).checkpoint()
     inputs = [c for c in T.model_inputs(features.columns) if c != "avg_duration_min"]
     months = {r["month"] for r in rows.select("month").distinct().collect()}
-    results = []
-    for month in sorted(months):
+
+    def score(month: dt.date) -> tuple:
         before = (month - dt.timedelta(days=1)).replace(day=1)
-        if before not in months:
-            continue
         train, test = (rows.filter(F.col("month") == F.lit(m)) for m in (before, month))
         facts = train.agg(F.count(F.lit(1)), F.avg("label")).first()
         model = T.fit_model(train, T.fit_scaler(train, inputs), settings)
         scored = model.transform(test).withColumn("naive", F.coalesce(F.col("week_before").cast("double"), F.lit(facts[1]))).checkpoint()
         own, naive = (T.regression_metrics(scored, prediction=c).first() for c in ("prediction", "naive"))
-        results.append((f"{month:%Y-%m}", facts[0], own["n_rows"], own["rmse"], own["mae"], naive["rmse"]))
+        return f"{month:%Y-%m}", facts[0], own["n_rows"], own["rmse"], own["mae"], naive["rmse"]
+
+    results = T.side_by_side(spark, score, [m for m in sorted(months) if (m - dt.timedelta(days=1)).replace(day=1) in months])
     return spark.createDataFrame(results, "month STRING, n_train BIGINT, n_test BIGINT, rmse DOUBLE, mae DOUBLE, naive_rmse DOUBLE")
 
 
