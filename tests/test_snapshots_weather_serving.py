@@ -7,7 +7,8 @@ import pytest
 from helpers import rows_of, utc
 from velocast.functions.json_text import is_valid_json
 from velocast.operators import serving, snapshots, training, weather
-from velocast.schemas import PREDICT_REQUESTS, STATION_STATUS_RAW, WEATHER_DATA
+from velocast.plans.serving import request_history_features
+from velocast.schemas import PREDICT_REQUESTS, STATION_STATUS_RAW, TRIPS_RAW, WEATHER_DATA
 from velocast.sources.run_history import parse_run_metrics
 from velocast.schemas import RUN_METRICS
 
@@ -188,3 +189,12 @@ def test_snapshot_availability_counts_every_poll_of_an_idle_station(spark):
     )
     got = snapshots.snapshot_availability_hourly(stored).first()
     assert (got["n_entries"], got["avg_bikes_available"], got["min_bikes_available"]) == (3, 3.0, 1)
+
+
+def test_request_history_validates_trips_once(spark, tmp_path):
+    spark.createDataFrame([], TRIPS_RAW).write.parquet(f"{tmp_path}/trips_raw.parquet")
+    spark.range(2).selectExpr("id request_id", "7L station_id", "'2025-08-01T10:00:00' timestamp").to(spark.createDataFrame([], PREDICT_REQUESTS).schema).write.parquet(f"{tmp_path}/predict_requests.parquet")
+    history = request_history_features(spark, str(tmp_path))
+    # The trips are read while the rollup is stored, and by none of its readers.
+    assert {f.split("/")[-2] for f in history.inputFiles()} == {"predict_requests.parquet"}
+    assert [r["prev_hour_trips"] for r in history.collect()] == [None, None]
